@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field, matched left to right: runs of characters that are neither a comma nor
-# a double quote, and quoted segments, which may hold commas. A segment whose closing
-# quote never comes runs to the end of the line. A doubled quote inside a quoted field
-# is read as two adjacent segments, so it never ends the field.
-_FIELD = r'(?:^|,)((?:[^,"]|"[^"]*"?)*)'
+# One CSV field after its separating comma, matched left to right: runs of characters
+# that are neither a comma nor a double quote, and quoted segments, which may hold
+# commas. A segment whose closing quote never comes runs to the end of the line. A
+# doubled quote inside a quoted field reads as two adjacent segments, so it never ends
+# the field. The line gets a leading comma so that every match is non-empty.
+_FIELD = r',((?:[^,"]|"[^"]*"?)*)'
 
 
 def utf8_text(value: Column) -> Column:
@@ -27,15 +28,16 @@ def csv_fields(text: Column) -> Column:
     Fields keep their quote characters; ``unquote_field`` removes them. A null line
     gives a null array, an empty line one empty field.
     """
-    return F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
 
 
 def unquote_field(field: Column) -> Column:
     """Value of a raw CSV field: a quoted field loses its quotes and each doubled quote
     stands for one; an unclosed quote runs to the end. Unquoted fields are unchanged."""
-    return F.when(
-        field.startswith('"'), F.regexp_replace(field, F.lit('"("?)'), F.lit("$1"))
-    ).otherwise(field)
+    # After the opening quote, a doubled quote is one quote and any other quote only
+    # opens or closes a quoted stretch.
+    rest = F.substring(field, 2, 1 << 30)
+    return F.when(field.startswith('"'), F.regexp_replace(rest, F.lit('"("?)'), F.lit("$1"))).otherwise(field)
 
 
 def nonempty(text: Column) -> Column:
