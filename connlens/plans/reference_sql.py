@@ -2,7 +2,9 @@
 after the tables of a data root. Tests run it against the same tables and compare.
 
 Each statement is its own ``.sql`` file in ``connlens/plans/sql``, named after the job.
-``{dated_archive}`` stands for the archive with its parsed wire time and UTC date.
+``{dated_archive}`` stands for the archive with its parsed wire time and UTC date,
+``{folder_files}`` for the listing split into table folders, and ``{committed_files}``
+for the data files that sink manifests commit.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ def _text(name: str) -> str:
 
 def statement(name: str) -> str:
     """The reference SQL of job ``name``, ready to run."""
-    return _text(name).replace("{dated_archive}", _text("_dated_archive"))
+    text = _text(name).replace("{committed_files}", _text("_committed_files"))
+    return text.replace("{dated_archive}", _text("_dated_archive")).replace("{folder_files}", _text("_folder_files"))
 
 
 def statements() -> dict[str, str]:
