@@ -8,7 +8,6 @@ the sink files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from connlens.schemas import ARCHIVE
 
@@ -38,19 +37,36 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Listing of every file under ``path`` as (path, length, modification_time).
+def list_files(spark: SparkSession, path: str, chunk: int = 100_000) -> DataFrame:
+    """Listing of every file under ``path`` as (path, length, modification_time),
+    hidden and marker files (``_SUCCESS``, ``_spark_metadata/``, ``.crc``) included.
 
-    Only file metadata is read: the binary-file source lists in parallel and the
-    content column is pruned away.
+    The listing walks the Hadoop FileSystem and reads metadata only. For very large
+    storage areas, pass the storage system's inventory table to the analyses instead.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select(
-            F.col("path"),
-            F.col("length"),
-            F.col("modificationTime").alias("modification_time"),
+    import datetime as dt
+
+    from connlens.schemas import FILE_LISTING
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    frames, batch = [], []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        batch.append(
+            (
+                status.getPath().toString(),
+                int(status.getLen()),
+                dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc),
+            )
         )
-    )
+        if len(batch) >= chunk:
+            frames.append(spark.createDataFrame(batch, FILE_LISTING))
+            batch = []
+    frames.append(spark.createDataFrame(batch, FILE_LISTING))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
