@@ -28,9 +28,34 @@ def _key(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in KEY_COLUMNS if c in df.columns]
 
 
-def _csv_parts(value: Column) -> tuple[Column, Column]:
-    text = utf8_text(value)
-    return text, csv_fields(text)
+def _with_fields(messages: DataFrame, carry: list[str]) -> DataFrame:
+    """Key, carried columns and the raw CSV field array, computed once per message.
+
+    Decoding is split into stacked projections (text, then fields, then values, then
+    time): each expensive value is referenced several times above it, so Catalyst keeps
+    it as its own projection instead of inlining the regular expression into every
+    output column and into pushed-down filters.
+    """
+    keys = _key(messages)
+    text = messages.select(*keys, *[F.col(c) for c in carry], utf8_text(F.col("value")).alias("_text"))
+    return text.select(*keys, *[F.col(c) for c in carry], csv_fields(F.col("_text")).alias("_fields"))
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator.
+
+    Catalyst pushes filters below projections by copying the projected expressions
+    into the predicate. For decoded columns that would copy the field regex and time
+    parsing into every filter on them (many times over, as the decode stages nest).
+    Filters cannot pass a generator, so after this they test the decoded columns
+    instead of re-decoding; the generator runs in the same codegen stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def _with_event_time(values: DataFrame) -> DataFrame:
+    others = [F.col(c) for c in values.columns]
+    return settled(values.select(*others, parse_event_time(F.col("timestamp")).alias("event_time")))
 
 
 def decode_csv(messages: DataFrame, keep_quotes: bool = False, keep: list[str] | None = None) -> DataFrame:
@@ -41,20 +66,17 @@ def decode_csv(messages: DataFrame, keep_quotes: bool = False, keep: list[str] |
     raw third field, quotes and doubled quotes as sent (the older archive's keys).
     ``keep`` names extra input columns to carry through (the key columns always are).
     """
-    _, fields = _csv_parts(F.col("value"))
-    timestamp = nonempty(unquote_field(F.get(fields, 0)))
-    ip = nonempty(unquote_field(F.get(fields, 1)))
-    third = F.get(fields, 2)
-    browser = nonempty(third if keep_quotes else unquote_field(third))
-    extra = [F.col(c) for c in (keep or [])]
-    return messages.select(
-        *_key(messages),
-        *extra,
-        timestamp.alias("timestamp"),
-        ip.alias("ip"),
-        browser.alias("browser"),
-        parse_event_time(timestamp).alias("event_time"),
+    carry = list(keep or [])
+    fields = _with_fields(messages, carry)
+    third = F.get(F.col("_fields"), 2)
+    values = fields.select(
+        *_key(fields),
+        *[F.col(c) for c in carry],
+        nonempty(unquote_field(F.get(F.col("_fields"), 0))).alias("timestamp"),
+        nonempty(unquote_field(F.get(F.col("_fields"), 1))).alias("ip"),
+        nonempty(third if keep_quotes else unquote_field(third)).alias("browser"),
     )
+    return _with_event_time(values)
 
 
 def decode_json(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -65,17 +87,16 @@ def decode_json(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     the time is kept. Anything but one JSON object (truncated text, a CSV line, empty or
     null) gives all three null.
     """
-    doc = F.from_json(utf8_text(F.col("value")), JSON_DOCUMENT)
-    timestamp = doc.getField("timestamp")
-    extra = [F.col(c) for c in (keep or [])]
-    return messages.select(
-        *_key(messages),
-        *extra,
-        timestamp.alias("timestamp"),
-        doc.getField("device_info").getField("ip_address").alias("ip"),
-        doc.getField("device_info").getField("browser").alias("browser"),
-        parse_event_time(timestamp).alias("event_time"),
+    carry = [F.col(c) for c in (keep or [])]
+    docs = messages.select(*_key(messages), *carry, F.from_json(utf8_text(F.col("value")), JSON_DOCUMENT).alias("_doc"))
+    values = docs.select(
+        *_key(docs),
+        *[F.col(c) for c in (keep or [])],
+        F.col("_doc.timestamp").alias("timestamp"),
+        F.col("_doc.device_info.ip_address").alias("ip"),
+        F.col("_doc.device_info.browser").alias("browser"),
     )
+    return _with_event_time(values)
 
 
 def unify(csv_events: DataFrame, json_events: DataFrame) -> DataFrame:
@@ -93,21 +114,34 @@ def csv_reason(messages: DataFrame) -> DataFrame:
     number of double quotes leaves a quote open at the end), short_line (fewer than
     three fields), bad_time, missing_ip, missing_agent. Extra fields are allowed.
     """
-    events = decode_csv(messages, keep=["value"])
     raw = F.col("value").cast("string")
     quotes = F.length(raw) - F.length(F.replace(raw, F.lit('"'), F.lit("")))
-    fields = csv_fields(utf8_text(F.col("value")))
-    reason = (
+    checked = messages.select(
+        *_key(messages),
+        "value",
         F.when(F.col("value").isNull(), "null_payload")
         .when(F.octet_length("value") == 0, "empty_payload")
         .when(~F.is_valid_utf8(raw), "bad_utf8")
         .when(quotes % 2 == 1, "unclosed_quote")
-        .when(F.size(fields) < 3, "short_line")
-        .when(F.col("event_time").isNull(), "bad_time")
+        .alias("_early"),
+    )
+    fields = _with_fields(checked, ["value", "_early"])
+    values = fields.select(
+        *_key(fields),
+        "value",
+        F.coalesce(F.col("_early"), F.when(F.size("_fields") < 3, "short_line")).alias("_early"),
+        nonempty(unquote_field(F.get(F.col("_fields"), 0))).alias("timestamp"),
+        nonempty(unquote_field(F.get(F.col("_fields"), 1))).alias("ip"),
+        nonempty(unquote_field(F.get(F.col("_fields"), 2))).alias("browser"),
+    )
+    events = _with_event_time(values)
+    reason = F.coalesce(
+        F.col("_early"),
+        F.when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("ip").isNull(), "missing_ip")
-        .when(F.col("browser").isNull(), "missing_agent")
+        .when(F.col("browser").isNull(), "missing_agent"),
     )
-    return events.withColumn("reason", reason)
+    return settled(events.withColumn("reason", reason).drop("_early"))
 
 
 def _json_kind(v: Column) -> Column:
@@ -157,7 +191,7 @@ def json_reason(messages: DataFrame) -> DataFrame:
         .when(F.col("ip").isNull(), "missing_ip")
         .when(F.col("browser").isNull(), "missing_agent")
     )
-    return events.withColumn("reason", reason)
+    return settled(events.withColumn("reason", reason))
 
 
 def quarantined(with_reason: DataFrame) -> DataFrame:
