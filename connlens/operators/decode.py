@@ -18,6 +18,7 @@ from connlens.functions import (
     unquote_field,
     utf8_text,
 )
+from connlens.operators.fences import settled
 from connlens.schemas import JSON_DOCUMENT
 
 KEY_COLUMNS = ["topic", "partition", "offset"]
@@ -41,18 +42,6 @@ def _with_fields(messages: DataFrame, carry: list[str]) -> DataFrame:
     return text.select(*keys, *[F.col(c) for c in carry], csv_fields(F.col("_text")).alias("_fields"))
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """The same rows, passed through a one-row generator.
-
-    Catalyst pushes filters below projections by copying the projected expressions
-    into the predicate. For decoded columns that would copy the field regex and time
-    parsing into every filter on them (many times over, as the decode stages nest).
-    Filters cannot pass a generator, so after this they test the decoded columns
-    instead of re-decoding; the generator runs in the same codegen stage.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def _with_event_time(values: DataFrame) -> DataFrame:
     others = [F.col(c) for c in values.columns]
     return settled(values.select(*others, parse_event_time(F.col("timestamp")).alias("event_time")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connlens.functions import epoch_floor, is_plain_ipv4, utc_date, utc_hour, utc_minute
+from connlens.operators.fences import settled
 
 _MICROS = 1_000_000
 
@@ -95,6 +96,9 @@ def lateness_profile_hourly(events: DataFrame) -> DataFrame:
         utc_hour(F.col("arrival")).alias("hour"),
         ((F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(float(_MICROS))).alias("lateness"),
     )
+    # One exchange on (wire, hour) feeds both the group statistics and the ranking, so
+    # the topics are read and decoded once (Spark reuses the identical exchange).
+    timed = timed.repartition("wire", "hour")
     stats = timed.groupBy("wire", "hour").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("lateness").alias("max_lateness"),
@@ -102,29 +106,28 @@ def lateness_profile_hourly(events: DataFrame) -> DataFrame:
     )
     ranked = timed.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("wire", "hour").orderBy("lateness"))
-    ).join(stats.select("wire", "hour", "events"), ["wire", "hour"])
-    wanted = ranked.filter(
-        (F.col("_rank") == F.ceil(F.col("events") * 0.5)) | (F.col("_rank") == F.ceil(F.col("events") * 0.99))
-    )
-    picks = wanted.groupBy("wire", "hour").agg(
-        F.min(F.when(F.col("_rank") == F.ceil(F.col("events") * 0.5), F.col("lateness"))).alias("p50"),
-        F.min(F.when(F.col("_rank") == F.ceil(F.col("events") * 0.99), F.col("lateness"))).alias("p99"),
-    )
-    return stats.join(picks, ["wire", "hour"]).select(
-        "wire", "hour", "events", "p50", "p99", "max_lateness", "over_60s"
+    ).join(stats, ["wire", "hour"])
+    half, top = F.ceil(F.col("events") * 0.5), F.ceil(F.col("events") * 0.99)
+    picks = ranked.filter((F.col("_rank") == half) | (F.col("_rank") == top)).groupBy(
+        "wire", "hour", "events", "max_lateness", "over_60s"
+    ).agg(
+        F.min(F.when(F.col("_rank") == half, F.col("lateness"))).alias("p50"),
+        F.min(F.when(F.col("_rank") == top, F.col("lateness"))).alias("p99"),
     )
+    return picks.select("wire", "hour", "events", "p50", "p99", "max_lateness", "over_60s")
 
 
-def _arrival_ranges(df: DataFrame, ranges: int) -> DataFrame:
+def _arrival_ranges(df: DataFrame, arrivals: DataFrame, ranges: int) -> DataFrame:
     """Adds ``_range``: contiguous arrival-time ranges of about equal size.
 
-    Boundaries are approximate quantiles of arrival time (``ranges`` - 1 numbers on the
-    driver). A range holds whole timestamps, so ordering inside ranges and then across
-    them is the global arrival order.
+    Boundaries are approximate quantiles of the ``arrival`` column of ``arrivals``
+    (``ranges`` - 1 numbers on the driver), read without decoding anything. A range
+    holds whole timestamps, so ordering inside ranges and then across them is the
+    global arrival order.
     """
     micros = F.unix_micros("arrival")
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.select(micros.alias("m")).approxQuantile("m", probs, 0.001) if probs else []
+    cuts = arrivals.select(micros.alias("m")).approxQuantile("m", probs, 0.001) if probs else []
     cuts = sorted(set(int(c) for c in cuts))
     expr = F.lit(0)
     for i, c in enumerate(cuts):
@@ -142,7 +145,9 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, window_seconds: in
     range), so no task sees more than one range.
     """
     timed = events.filter(F.col("event_time").isNotNull())
-    ranged = _arrival_ranges(timed, ranges)
+    # One exchange on the range feeds the running maximum and the per-range maximum;
+    # the fence keeps column pruning from giving the two consumers different subtrees.
+    ranged = settled(_arrival_ranges(timed, events.select("arrival"), ranges).repartition("_range"))
     order = ["arrival", "partition", "offset"]
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_max", F.max("event_time").over(inside))
@@ -162,50 +167,54 @@ def late_arrivals(events: DataFrame, delay_seconds: int = 60, window_seconds: in
     )
 
 
-_CHAIN_SCHEMA = "topic string, partition int, offset bigint"
-
-
-def _keep_chain(keys, pdf: pd.DataFrame, window_micros: int) -> pd.DataFrame:
-    """Greedy retry chain of one payload run: the first message is kept, then each
-    message that arrived more than the window after the last kept one."""
-    pdf = pdf.sort_values(["_t", "partition", "offset"], kind="mergesort")
-    times = pdf["_t"].to_numpy()
-    keep = np.zeros(len(times), dtype=bool)
-    i = 0
-    while i < len(times):
-        keep[i] = True
-        i = int(np.searchsorted(times, times[i] + window_micros, side="right"))
-    return pdf.loc[keep, ["topic", "partition", "offset"]]
-
-
 def dedupe_retries(messages: DataFrame, window_seconds: int = 600) -> DataFrame:
-    """Keys of the messages kept after dropping producer retries.
-
-    Per payload, in arrival order, a message is kept if it is the first or arrived more
-    than ``window_seconds`` after the last kept message; null payloads are always kept.
-    A silence longer than the window always starts a fresh chain, so payloads are cut
-    into runs at such silences (a window function over arrival order), and only runs
-    with two or more messages go through the sequential chain, one run per group.
+    """The messages left after dropping producer retries, with all their columns.
+
+    Per payload, in arrival order (broker time, partition, offset), a message is kept
+    if it is the first or arrived more than ``window_seconds`` after the last kept
+    message; null payloads are always kept. A silence longer than the window always
+    starts a fresh chain, so payloads are cut into runs at such silences (window
+    functions over arrival order). Rows are shuffled once, by payload; the keep/drop
+    chain then walks each partition in its sorted order, looking only at runs of two
+    or more messages.
     """
     window_micros = window_seconds * _MICROS
-    keyed = messages.select("topic", "partition", "offset", "value", F.unix_micros("timestamp").alias("_t"))
-    nulls = keyed.filter(F.col("value").isNull()).select("topic", "partition", "offset")
+    cols = messages.columns
+    keyed = messages.withColumn("_t", F.unix_micros("timestamp"))
+    nulls = keyed.filter(F.col("value").isNull()).select(*cols)
     order = Window.partitionBy("topic", "value").orderBy("_t", "partition", "offset")
     runs = (
         keyed.filter(F.col("value").isNotNull())
         .withColumn("_gap", F.col("_t") - F.lag("_t").over(order))
         .withColumn("_start", F.when(F.col("_gap").isNull() | (F.col("_gap") > window_micros), 1).otherwise(0))
         .withColumn("_run", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_run_size", F.count(F.lit(1)).over(Window.partitionBy("topic", "value", "_run")))
+        .sortWithinPartitions("topic", "value", "_t", "partition", "offset")
+        .select(*cols, "_t", "_run", "_run_size")
     )
-    sized = runs.withColumn("_run_size", F.count(F.lit(1)).over(Window.partitionBy("topic", "value", "_run")))
-    singles = sized.filter(F.col("_run_size") == 1).select("topic", "partition", "offset")
-    chains = (
-        sized.filter(F.col("_run_size") > 1)
-        .select("topic", "value", "_run", "partition", "offset", "_t")
-        .groupBy("topic", "value", "_run")
-        .applyInPandas(lambda k, pdf: _keep_chain(k, pdf, window_micros), _CHAIN_SCHEMA)
-    )
-    return nulls.unionByName(singles).unionByName(chains)
+
+    def walk(batches):
+        # Rows arrive sorted by payload and arrival; a run may continue into the next
+        # batch, so the current run and its last kept time carry over. Self-contained,
+        # so Python workers need nothing but pandas and numpy.
+        current, last = None, None
+        for pdf in batches:
+            keep = (pdf["_run_size"] == 1).to_numpy().copy()
+            multi = np.flatnonzero(~keep)
+            if len(multi):
+                topics = pdf["topic"].to_numpy()
+                values = pdf["value"].to_numpy()
+                run_ids = pdf["_run"].to_numpy()
+                times = pdf["_t"].to_numpy()
+                for i in multi:
+                    key = (topics[i], bytes(values[i]), run_ids[i])
+                    if key != current or times[i] > last + window_micros:
+                        keep[i] = True
+                        current, last = key, times[i]
+            yield pdf.loc[keep, cols]
+
+    kept = runs.mapInPandas(walk, messages.schema)
+    return nulls.unionByName(kept)
 
 
 def first_seen(events: DataFrame) -> DataFrame:

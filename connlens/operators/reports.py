@@ -19,6 +19,7 @@ from connlens.functions import (
     utc_date,
     utc_minute,
 )
+from connlens.operators.fences import settled
 
 
 def with_parsed_time(archive: DataFrame) -> DataFrame:
@@ -178,8 +179,8 @@ def ip_day_rollup(archive: DataFrame) -> DataFrame:
     archive still reports 0.
     """
     dated = with_parsed_time(archive)
-    rolled = dated.rollup("date", "ip").agg(
-        F.count(F.lit(1)).alias("connection_count"), F.grouping_id().alias("gid")
+    rolled = settled(
+        dated.rollup("date", "ip").agg(F.count(F.lit(1)).alias("connection_count"), F.grouping_id().alias("gid"))
     )
     detail = rolled.filter(F.col("gid") < 3).select(
         F.when(F.col("gid") == 0, "date_ip").otherwise("date").alias("level"),
@@ -205,9 +206,10 @@ def report_counts(archive: DataFrame) -> DataFrame:
     total row comes from a one-row frame, so an empty archive gives exactly the total 0.
     """
     dated = with_parsed_time(archive).withColumn("day", F.date_format("date", "yyyy-MM-dd"))
-    grouped = (
-        dated.groupingSets([["ip"], ["browser"], ["day"], []], "ip", "browser", "day")
-        .agg(F.count(F.lit(1)).alias("connection_count"), F.grouping_id().alias("gid"))
+    grouped = settled(
+        dated.groupingSets([["ip"], ["browser"], ["day"], []], "ip", "browser", "day").agg(
+            F.count(F.lit(1)).alias("connection_count"), F.grouping_id().alias("gid")
+        )
     )
     # grouping_id bits are (ip, browser, day): 0b011 = by ip, 0b101 = by browser,
     # 0b110 = by day, 0b111 = total.

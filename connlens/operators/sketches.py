@@ -16,7 +16,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from connlens.operators.fences import settled
 
 HLL_LG_K = 14  # 2^14 buckets: relative standard error about 0.8%
 
@@ -32,17 +34,6 @@ def _summary_schema(key_type) -> StructType:
     return StructType([StructField("item", key_type), StructField("n", LongType())])
 
 
-def _fold(counters: dict, batch: pd.Series, capacity: int) -> dict:
-    for item, n in batch.value_counts(sort=False, dropna=True).items():
-        counters[item] = counters.get(item, 0) + int(n)
-    if len(counters) > capacity:
-        # Misra-Gries decrement: subtract the (capacity+1)-th largest count from all
-        # counters and drop those that reach zero; at most ``capacity`` survive.
-        cut = sorted(counters.values(), reverse=True)[capacity]
-        counters = {k: v - cut for k, v in counters.items() if v > cut}
-    return counters
-
-
 def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
     """Misra-Gries estimates ``(item, n)`` of the most frequent non-null values of ``col``,
     plus one row with a null item whose ``n`` is N, the number of non-null values.
@@ -53,25 +44,35 @@ def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
     key_type = df.schema[col].dataType
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Self-contained, so Python workers need nothing but pandas.
         counters: dict = {}
         seen = 0
         for pdf in batches:
             seen += len(pdf)
-            counters = _fold(counters, pdf[col], capacity)
+            for item, n in pdf[col].value_counts(sort=False, dropna=True).items():
+                counters[item] = counters.get(item, 0) + int(n)
+            if len(counters) > capacity:
+                # Misra-Gries decrement: subtract the (capacity+1)-th largest count from
+                # every counter and drop those that reach zero; at most ``capacity`` stay.
+                cut = sorted(counters.values(), reverse=True)[capacity]
+                counters = {k: v - cut for k, v in counters.items() if v > cut}
         items = list(counters.keys()) + [None]
         yield pd.DataFrame({"item": items, "n": list(counters.values()) + [seen]})
 
     partial = df.select(col).filter(F.col(col).isNotNull()).mapInPandas(summarise, _summary_schema(key_type))
-    return partial.groupBy("item").agg(F.sum("n").alias("n"))
+    return settled(partial.groupBy("item").agg(F.sum("n").alias("n")))
 
 
 def _with_total(items: DataFrame) -> DataFrame:
-    """Merged summary rows with N attached. The window spans the merged summary, at most
-    ``capacity`` rows per input task, never the input rows."""
-    from pyspark.sql import Window
+    """Merged summary rows with N attached from the one summary row that holds it.
 
-    total = F.max(F.when(F.col("item").isNull(), F.col("n"))).over(Window.partitionBy())
-    return items.withColumn("_total", total).filter(F.col("item").isNotNull())
+    The one-row side is joined on a constant key (Spark broadcasts it); both sides come
+    from the same merged summary, whose exchange Spark reuses, so the input is
+    summarised once.
+    """
+    total = items.filter(F.col("item").isNull()).select(F.lit(1).alias("_k"), F.col("n").alias("_total"))
+    keyed = items.filter(F.col("item").isNotNull()).withColumn("_k", F.lit(1))
+    return keyed.join(total, "_k").drop("_k")
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, slack: float = 0.0005, capacity: int = 2000) -> DataFrame:

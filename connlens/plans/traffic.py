@@ -53,9 +53,8 @@ def late_arrivals_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_retried_messages(spark: SparkSession, root: str) -> DataFrame:
     """CSV messages without producer retries, decoded."""
-    messages = csv_messages(spark, root)
-    kept = events.dedupe_retries(messages)
-    return decode.decode_csv(messages.join(kept, ["topic", "partition", "offset"], "left_semi"))
+    messages = csv_messages(spark, root).select("topic", "partition", "offset", "timestamp", "value")
+    return decode.decode_csv(events.dedupe_retries(messages))
 
 
 def ip_sessions(spark: SparkSession, root: str) -> DataFrame:
