@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from connlens.operators import decode
 from connlens.sources import read_table
+from connlens.sources.tables import spread
 
 CSV_TOPIC = "csv_messages"
 JSON_TOPIC = "json_messages"
 
 
 def csv_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, CSV_TOPIC)
+    """Landed CSV topic records; a narrow scan is spread before decoding."""
+    return spread(read_table(spark, root, CSV_TOPIC))
 
 
 def json_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, JSON_TOPIC)
+    """Landed JSON topic records; a narrow scan is spread before decoding."""
+    return spread(read_table(spark, root, JSON_TOPIC))
 
 
 def decode_csv_events(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from connlens.functions import utc_date
 from connlens.operators import decode, events, reports, sketches, windows
 from connlens.plans.archive_reports import archive
+from connlens.sources import read_table
 from connlens.plans.decoding import (
+    CSV_TOPIC,
+    JSON_TOPIC,
     csv_events_with_arrival,
     csv_messages,
     decode_csv_events,
@@ -30,8 +33,9 @@ def invalid_ip_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _both_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Both topics' records as landed (no decoding, so no spreading either)."""
     cols = ["topic", "partition", "offset", "timestamp", "value"]
-    return csv_messages(spark, root).select(*cols).unionByName(json_messages(spark, root).select(*cols))
+    return read_table(spark, root, CSV_TOPIC).select(*cols).unionByName(read_table(spark, root, JSON_TOPIC).select(*cols))
 
 
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
