@@ -229,3 +229,29 @@ def report_counts(archive: DataFrame) -> DataFrame:
         F.coalesce(F.col("connection_count"), F.lit(0)).cast("bigint").alias("connection_count"),
     )
     return keyed.unionByName(total_row)
+
+
+def agent_spellings(archive: DataFrame) -> DataFrame:
+    """Per agent (after undoing legacy quoting): rows stored with the legacy quotes and
+    rows stored plain, to track how much of the archive still carries old keys."""
+    agent = strip_legacy_quotes(F.col("browser"))
+    quoted = agent != F.col("browser")
+    return (
+        archive.filter(F.col("browser").isNotNull())
+        .groupBy(agent.alias("agent"))
+        .agg(
+            F.sum(quoted.cast("long")).alias("quoted_rows"),
+            F.sum((~quoted).cast("long")).alias("plain_rows"),
+        )
+    )
+
+
+def duplicate_rows(archive: DataFrame) -> DataFrame:
+    """Archive rows stored more than once (all four columns equal, nulls equal), with
+    their number of copies: the trace of writers that repeated a stretch on restart."""
+    cols = ["timestamp", "ip", "browser", "event_time"]
+    return (
+        archive.groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") >= 2)
+    )

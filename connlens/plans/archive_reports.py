@@ -77,3 +77,13 @@ def approx_ip_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     counts = reports.connections_by_day_and(archive(spark, root).select("timestamp", "ip"), "ip")
     counts = counts.filter(F.col("date").isNotNull() & F.col("ip").isNotNull())
     return sketches.count_quantiles(counts, "date", "connection_count")
+
+
+def agent_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy-quoted and plain spellings of each agent in the archive."""
+    return reports.agent_spellings(archive(spark, root).select("browser"))
+
+
+def archive_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exact duplicate rows of the archive with their copy counts."""
+    return reports.duplicate_rows(archive(spark, root))
