@@ -42,11 +42,32 @@ def invalid_ip_values(events: DataFrame) -> DataFrame:
     return bad.groupBy("wire", "ip").agg(F.count(F.lit(1)).alias("connection_count"))
 
 
+_PRINT = ["topic", "_hash", "_len"]
+
+
+def _fingerprinted(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_hash", F.xxhash64("value")).withColumn("_len", F.octet_length("value"))
+
+
+def repeated_prints(messages: DataFrame) -> DataFrame:
+    """(topic, hash, length) fingerprints seen two or more times: the only payloads that
+    can repeat. Only 16 bytes per message are shuffled to find them."""
+    prints = _fingerprinted(messages.filter(F.col("value").isNotNull()).select("topic", "value"))
+    return prints.groupBy(*_PRINT).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(*_PRINT)
+
+
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Payloads delivered two or more times on a topic, with copies and arrival span."""
+    """Payloads delivered two or more times on a topic, with copies and arrival span.
+
+    A fingerprint pass finds the candidate payloads; only messages with a repeated
+    fingerprint are then grouped by their exact bytes, so a hash collision never merges
+    different payloads and single payloads are never shuffled.
+    """
+    candidates = _fingerprinted(messages.filter(F.col("value").isNotNull())).join(
+        repeated_prints(messages), _PRINT, "left_semi"
+    )
     return (
-        messages.filter(F.col("value").isNotNull())
-        .groupBy("topic", "value")
+        candidates.groupBy("topic", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_arrival"),
@@ -84,37 +105,73 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
+def exact_rank_values(values: DataFrame, group: list[str], value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
+    """Exact nearest-rank percentiles (the smallest v with at least p of the values
+    <= v) per group, without sorting any group in one task.
+
+    ``percentile_approx`` with rank error n / accuracy brackets each target rank between
+    two values. One aggregation then keeps the distinct values inside the bracket with
+    their counts and folds every value below it into a single count; a running sum
+    over the bracket (a few values per thousand) finds the exact value. Returns
+    (group..., "_p" (index into probs), "_v").
+    """
+    margin = 3.0 / accuracy
+    bounds = []
+    for p in probs:
+        bounds += [max(0.0, p - margin), min(1.0, p + margin)]
+    stats = values.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(F.col(value), bounds, accuracy).alias("_b")
+    )
+    targets = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_p"),
+                F.col("_b")[2 * i].alias("_lo"),
+                F.col("_b")[2 * i + 1].alias("_hi"),
+                F.ceil(F.col("_n") * F.lit(p)).alias("_r"),
+            )
+            for i, p in enumerate(probs)
+        ]
+    )
+    per_target = values.join(stats, group).select(*group, F.col(value).alias("_x"), F.explode(targets).alias("_t"))
+    kept = per_target.filter(F.col("_x") <= F.col("_t._hi")).select(
+        *group,
+        F.col("_t._p").alias("_p"),
+        F.col("_t._r").alias("_r"),
+        F.when(F.col("_x") >= F.col("_t._lo"), F.col("_x")).alias("_v"),
+    )
+    counted = kept.groupBy(*group, "_p", "_r", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*group, "_p").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_cum", F.sum("_c").over(running))
+    return (
+        ranked.filter(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r")))
+        .groupBy(*group, "_p")
+        .agg(F.min("_v").alias("_v"))
+    )
+
+
 def lateness_profile_hourly(events: DataFrame) -> DataFrame:
     """Per wire and arrival hour: how far event times trail arrival, in seconds.
 
-    p50 and p99 are exact nearest-rank percentiles: ranks come from a sort inside each
-    (wire, hour) group, which Spark spills instead of holding in memory, and only the
-    rows at the two wanted ranks are kept.
+    p50 and p99 are exact nearest-rank percentiles (see ``exact_rank_values``).
     """
     timed = events.filter(F.col("event_time").isNotNull()).select(
         "wire",
         utc_hour(F.col("arrival")).alias("hour"),
         ((F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(float(_MICROS))).alias("lateness"),
     )
-    # One exchange on (wire, hour) feeds both the group statistics and the ranking, so
-    # the topics are read and decoded once (Spark reuses the identical exchange).
-    timed = timed.repartition("wire", "hour")
     stats = timed.groupBy("wire", "hour").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("lateness").alias("max_lateness"),
         _count_if(F.col("lateness") > 60).alias("over_60s"),
     )
-    ranked = timed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("wire", "hour").orderBy("lateness"))
-    ).join(stats, ["wire", "hour"])
-    half, top = F.ceil(F.col("events") * 0.5), F.ceil(F.col("events") * 0.99)
-    picks = ranked.filter((F.col("_rank") == half) | (F.col("_rank") == top)).groupBy(
-        "wire", "hour", "events", "max_lateness", "over_60s"
-    ).agg(
-        F.min(F.when(F.col("_rank") == half, F.col("lateness"))).alias("p50"),
-        F.min(F.when(F.col("_rank") == top, F.col("lateness"))).alias("p99"),
+    picks = exact_rank_values(timed, ["wire", "hour"], "lateness", [0.5, 0.99]).groupBy("wire", "hour").agg(
+        F.min(F.when(F.col("_p") == 0, F.col("_v"))).alias("p50"),
+        F.min(F.when(F.col("_p") == 1, F.col("_v"))).alias("p99"),
+    )
+    return stats.join(picks, ["wire", "hour"]).select(
+        "wire", "hour", "events", "p50", "p99", "max_lateness", "over_60s"
     )
-    return picks.select("wire", "hour", "events", "p50", "p99", "max_lateness", "over_60s")
 
 
 def _arrival_ranges(df: DataFrame, arrivals: DataFrame, ranges: int) -> DataFrame:
@@ -125,25 +182,32 @@ def _arrival_ranges(df: DataFrame, arrivals: DataFrame, ranges: int) -> DataFram
     holds whole timestamps, so ordering inside ranges and then across them is the
     global arrival order.
     """
+    from pyspark.ml.feature import Bucketizer
+
     micros = F.unix_micros("arrival")
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = arrivals.select(micros.alias("m")).approxQuantile("m", probs, 0.001) if probs else []
-    cuts = sorted(set(int(c) for c in cuts))
-    expr = F.lit(0)
-    for i, c in enumerate(cuts):
-        expr = F.when(micros >= F.lit(c), F.lit(i + 1)).otherwise(expr)
-    return df.withColumn("_range", expr)
+    cuts = arrivals.select(micros.alias("m")).approxQuantile("m", probs, 0.5 / ranges) if probs else []
+    splits = [-float("inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    with_micros = df.withColumn("_m", micros.cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_m", outputCol="_range", handleInvalid="keep").transform(with_micros)
+    return bucketed.withColumn("_range", F.col("_range").cast("int")).drop("_m")
 
 
-def late_arrivals(events: DataFrame, delay_seconds: int = 60, window_seconds: int = 60, ranges: int = 64) -> DataFrame:
+def late_arrivals(
+    events: DataFrame, delay_seconds: int = 60, window_seconds: int = 60, ranges: int | None = None
+) -> DataFrame:
     """Events whose window had already closed when they arrived.
 
     The watermark of an event is the greatest event time of all events strictly earlier
     in arrival order (broker time, then partition, then offset), minus the delay. It is
     a running maximum over the global arrival order, computed as a running maximum
     inside arrival ranges plus the maximum of all earlier ranges (a table of one row per
-    range), so no task sees more than one range.
+    range), so no task sees more than one range. By default there are four ranges per
+    shuffle partition, so the work spreads as far as the cluster does.
     """
+    spark = events.sparkSession
+    if ranges is None:
+        ranges = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     timed = events.filter(F.col("event_time").isNotNull())
     # One exchange on the range feeds the running maximum and the per-range maximum;
     # the fence keeps column pruning from giving the two consumers different subtrees.
@@ -172,20 +236,23 @@ def dedupe_retries(messages: DataFrame, window_seconds: int = 600) -> DataFrame:
 
     Per payload, in arrival order (broker time, partition, offset), a message is kept
     if it is the first or arrived more than ``window_seconds`` after the last kept
-    message; null payloads are always kept. A silence longer than the window always
-    starts a fresh chain, so payloads are cut into runs at such silences (window
-    functions over arrival order). Rows are shuffled once, by payload; the keep/drop
-    chain then walks each partition in its sorted order, looking only at runs of two
-    or more messages.
+    message; null payloads are always kept. Payloads whose fingerprint occurs once are
+    kept without a shuffle. The others are shuffled by payload and cut into runs at
+    silences longer than the window (a silence that long always starts a fresh chain);
+    the keep/drop chain then walks each partition in its sorted order, looking only at
+    runs of two or more messages.
     """
     window_micros = window_seconds * _MICROS
     cols = messages.columns
-    keyed = messages.withColumn("_t", F.unix_micros("timestamp"))
-    nulls = keyed.filter(F.col("value").isNull()).select(*cols)
+    # Payloads sent once are kept as they are; only messages whose fingerprint repeats
+    # are shuffled by payload. Null payloads are always kept.
+    repeated = repeated_prints(messages)
+    printed = _fingerprinted(messages)
+    once = printed.join(repeated, _PRINT, "left_anti").select(*cols)
+    keyed = printed.join(repeated, _PRINT, "left_semi").select(*cols).withColumn("_t", F.unix_micros("timestamp"))
     order = Window.partitionBy("topic", "value").orderBy("_t", "partition", "offset")
     runs = (
-        keyed.filter(F.col("value").isNotNull())
-        .withColumn("_gap", F.col("_t") - F.lag("_t").over(order))
+        keyed.withColumn("_gap", F.col("_t") - F.lag("_t").over(order))
         .withColumn("_start", F.when(F.col("_gap").isNull() | (F.col("_gap") > window_micros), 1).otherwise(0))
         .withColumn("_run", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_run_size", F.count(F.lit(1)).over(Window.partitionBy("topic", "value", "_run")))
@@ -214,7 +281,7 @@ def dedupe_retries(messages: DataFrame, window_seconds: int = 600) -> DataFrame:
             yield pdf.loc[keep, cols]
 
     kept = runs.mapInPandas(walk, messages.schema)
-    return nulls.unionByName(kept)
+    return once.unionByName(kept)
 
 
 def first_seen(events: DataFrame) -> DataFrame:
