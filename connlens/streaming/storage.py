@@ -57,13 +57,25 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the
-    context's checkpoint directory. Jobs never fall back to a machine-local folder."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory), also made the context's checkpoint directory so
+    ``DataFrame.checkpoint`` writes there.
+
+    On a cluster an unset folder is an error: a machine-local folder would not be seen
+    by other executors. In local mode the machine is the whole cluster, so a fresh
+    temporary folder is used when none is set.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="connlens-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
