@@ -116,3 +116,25 @@ def distinct_ips_hourly(
         )
     )
     return QueryGroup({"distinct_ips": append_sink(estimates, output, "parquet", trigger=trigger)})
+
+
+def ip_sessions_stream(
+    messages: DataFrame, output: str, wire: str = "csv", gap: str = "30 minutes", lateness: str = "30 minutes",
+    sink_format: str = "parquet", trigger: dict | None = None,
+) -> QueryGroup:
+    """Sessions per address, appended once final: a session closes after ``gap`` of
+    silence and is emitted when the watermark (latest event time minus ``lateness``)
+    passes its end, so its state is then freed."""
+    events = decoded(messages, wire).filter(F.col("ip").isNotNull() & F.col("event_time").isNotNull())
+    sessions = (
+        events.withWatermark("event_time", lateness)
+        .groupBy(F.col("ip"), F.session_window(F.col("event_time"), gap).alias("session"))
+        .agg(F.count(F.lit(1)).alias("connection_count"))
+        .select(
+            "ip",
+            F.col("session.start").alias("session_start"),
+            F.col("session.end").alias("session_end"),
+            "connection_count",
+        )
+    )
+    return QueryGroup({"sessions": append_sink(sessions, output, sink_format, trigger=trigger)})

@@ -259,3 +259,22 @@ def test_kafka_options_and_missing_connector(spark):
 def test_message_schema_matches_landed_tables(spark, sf001):
     landed = spark.read.parquet(f"{sf001}/csv_messages.parquet").schema
     assert [f.name for f in landed] == [f.name for f in MESSAGE]
+
+
+def test_ip_sessions_stream_emits_closed_sessions(spark, sf001):
+    e = events(sf001, "csv")
+    e = e[e["event_time"].notna() & e["ip"].notna()]
+    cut = e["event_time"].max() - pd.Timedelta(minutes=30)
+    expected = []
+    for ip, g in e.groupby("ip"):
+        t = sorted(g["event_time"])
+        start, last, n = t[0], t[0], 1
+        for x in t[1:]:
+            if x - last >= pd.Timedelta(minutes=30):
+                expected.append((ip, start, last + pd.Timedelta(minutes=30), n))
+                start, n = x, 0
+            last = x
+            n += 1
+        expected.append((ip, start, last + pd.Timedelta(minutes=30), n))
+    expected = rows((a, b.to_pydatetime(), c.to_pydatetime(), d) for a, b, c, d in expected if c <= cut)
+    assert spark_rows(streams.ip_sessions_stream(spark, sf001)) == expected
