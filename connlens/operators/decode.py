@@ -2,7 +2,7 @@
 
 Both decoders map topic records ``(topic, partition, offset, ..., value)`` to the common
 event ``(timestamp, ip, browser, event_time)`` with column expressions only, so decoding
-is one projection fused into the scan. They never raise on bad input, in ANSI mode or
+runs in the scan's codegen stage. They never raise on bad input, in ANSI mode or
 not: bad parts decode to null, and the validators name the first reason a message fails.
 """
 

@@ -7,7 +7,6 @@ job needs them (see ``connlens.plans.decoding.message_events``).
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -87,11 +87,3 @@ def quarantine_stream(messages: DataFrame, wire: str, events_path: str, quaranti
         write_validated(reason(batch), events_path, quarantine_path)
 
     return messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
-
-
-def decoded_null_counts(events: DataFrame) -> DataFrame:
-    """Small summary used by checks: rows and nulls per decoded column."""
-    return events.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.sum(F.col(c).isNull().cast("int")).alias(f"null_{c}") for c in ["timestamp", "ip", "browser", "event_time"]],
-    )

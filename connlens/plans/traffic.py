@@ -15,7 +15,6 @@ from connlens.plans.decoding import (
     csv_events_with_arrival,
     csv_messages,
     decode_csv_events,
-    json_messages,
     message_events,
     unified_events,
 )

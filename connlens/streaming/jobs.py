@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connlens.operators import decode, windows
+from connlens.operators.events import first_seen
 from connlens.operators.sketches import HLL_LG_K
 from connlens.schemas import EVENT_COLUMNS
+from connlens.streaming import storage
 from connlens.streaming.group import QueryGroup
 from connlens.streaming.sinks import append_sink, snapshot_sink
 
@@ -138,3 +140,33 @@ def ip_sessions_stream(
         )
     )
     return QueryGroup({"sessions": append_sink(sessions, output, sink_format, trigger=trigger)})
+
+
+def first_seen_stream(
+    messages: DataFrame, seen_path: str, checkpoint: str, wire: str = "csv", trigger: dict | None = None
+) -> QueryGroup:
+    """First connection of every address, emitted once and never again after a restart.
+
+    Each micro-batch takes its earliest event per address (least event time, then
+    broker time, partition, offset) and appends only addresses absent from the table
+    already written at ``seen_path`` (an anti-join), so a replayed batch adds nothing.
+    An address's row is its first batch's earliest event; rows arriving later with an
+    earlier time do not change it.
+    """
+    spark = messages.sparkSession
+    schema = "ip string, first_seen timestamp, first_partition int, first_offset bigint"
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0 and not storage.exists(spark, seen_path):
+            spark.createDataFrame([], schema).write.mode("append").parquet(seen_path)
+        events = decode.decode_csv(batch, keep=["arrival"]) if wire == "csv" else decode.decode_json(batch, keep=["arrival"])
+        earliest = first_seen(events)
+        seen = spark.read.schema(schema).parquet(seen_path).select("ip")
+        earliest.join(seen, "ip", "left_anti").write.mode("append").parquet(seen_path)
+
+    renamed = messages.withColumnRenamed("timestamp", "arrival")
+    query = renamed.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
+    if trigger is not None:
+        query = query.trigger(**trigger)
+    return QueryGroup({"first_seen": query.start()})
+

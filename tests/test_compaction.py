@@ -251,3 +251,11 @@ def test_write_per_folder_makes_one_file_each(spark, workdir, sf001):
         assert len(_files(f"{workdir}/out/{d}", ".txt")) == 1
     assert spark.read.text(f"{workdir}/out").count() == lines.count()
     assert storage.exists(spark, f"{sf001}/sink_lines.parquet")
+
+
+def test_next_compaction_restores_an_interrupted_swap(spark, workdir):
+    target = f"{workdir}/data/archive/t"
+    spark.range(6).repartition(6).write.parquet(f"{target}_old_20260101_000000")
+    report = compaction.compact_table(spark, target, fmt="parquet", files="auto")
+    assert report["rows"] == 6
+    assert spark.read.parquet(target).count() == 6

@@ -278,3 +278,27 @@ def test_ip_sessions_stream_emits_closed_sessions(spark, sf001):
         expected.append((ip, start, last + pd.Timedelta(minutes=30), n))
     expected = rows((a, b.to_pydatetime(), c.to_pydatetime(), d) for a, b, c, d in expected if c <= cut)
     assert spark_rows(streams.ip_sessions_stream(spark, sf001)) == expected
+
+
+def test_first_seen_stream_emits_each_address_once(spark, sf001, workdir):
+    from connlens.plans.traffic import new_ip_first_seen
+
+    source = f"{workdir}/in"
+    table = spark.read.parquet(f"{sf001}/csv_messages.parquet")
+    table.filter("partition < 4").write.parquet(f"{source}/a")
+    seen, ckpt = f"{workdir}/seen", f"{workdir}/ckpt"
+    jobs.first_seen_stream(file_message_stream(spark, f"{source}/*"), seen, ckpt, trigger={"availableNow": True}).wait()
+    table.filter("partition >= 4").write.parquet(f"{source}/b")
+    jobs.first_seen_stream(file_message_stream(spark, f"{source}/*"), seen, ckpt, trigger={"availableNow": True}).wait()
+    got = spark.read.parquet(seen)
+    assert got.count() == got.select("ip").distinct().count()
+    assert set(r[0] for r in got.select("ip").collect()) == set(r[0] for r in new_ip_first_seen(spark, sf001).select("ip").collect())
+
+
+def test_first_seen_stream_in_one_batch_is_the_batch_answer(spark, sf001, workdir):
+    from connlens.plans.traffic import new_ip_first_seen
+
+    seen = f"{workdir}/seen"
+    stream = file_message_stream(spark, f"{sf001}/csv_messages.parquet")
+    jobs.first_seen_stream(stream, seen, f"{workdir}/ckpt", trigger={"availableNow": True}).wait()
+    assert spark_rows(spark.read.parquet(seen)) == spark_rows(new_ip_first_seen(spark, sf001))

@@ -1,6 +1,5 @@
 """Traffic, quality and lateness jobs against brute-force pandas versions."""
 
-import datetime as dt
 import math
 
 import numpy as np
