@@ -42,33 +42,58 @@ def _with_fields(messages: DataFrame, carry: list[str]) -> DataFrame:
     return text.select(*keys, *[F.col(c) for c in carry], csv_fields(F.col("_text")).alias("_fields"))
 
 
-def _with_event_time(values: DataFrame) -> DataFrame:
-    others = [F.col(c) for c in values.columns]
-    return settled(values.select(*others, parse_event_time(F.col("timestamp")).alias("event_time")))
-
-
-def decode_csv(messages: DataFrame, keep_quotes: bool = False, keep: list[str] | None = None) -> DataFrame:
+def _with_event_time(values: DataFrame, outputs: tuple[str, ...]) -> DataFrame:
+    """Adds event_time when wanted and keeps only the wanted event columns, behind the
+    fence (see ``settled``)."""
+    extra = [c for c in values.columns if c not in _EVENT]
+    cols = [F.col(c) for c in extra] + [F.col(c) for c in outputs if c != "event_time" and c in values.columns]
+    if "event_time" in outputs:
+        cols.append(parse_event_time(F.col("timestamp")).alias("event_time"))
+    ordered = values.select(*cols)
+    return settled(ordered.select(*extra, *[c for c in _EVENT if c in outputs]))
+
+
+def _needed(outputs: tuple[str, ...]) -> set[str]:
+    need = set(outputs)
+    if "event_time" in need:
+        need.add("timestamp")
+    return need
+
+
+def decode_csv(
+    messages: DataFrame,
+    keep_quotes: bool = False,
+    keep: list[str] | None = None,
+    outputs: tuple[str, ...] = tuple(_EVENT),
+) -> DataFrame:
     """CSV payloads ``time,ip,"agent"`` to events.
 
     Fields are split at commas outside double quotes; fields after the third are
     ignored and missing or empty ones are null. With ``keep_quotes`` the agent is the
     raw third field, quotes and doubled quotes as sent (the older archive's keys).
-    ``keep`` names extra input columns to carry through (the key columns always are).
+    ``keep`` names extra input columns to carry through (the key columns always are,
+    when present); ``outputs`` names the event columns to compute.
     """
     carry = list(keep or [])
+    need = _needed(outputs)
     fields = _with_fields(messages, carry)
     third = F.get(F.col("_fields"), 2)
+    parts = {
+        "timestamp": nonempty(unquote_field(F.get(F.col("_fields"), 0))),
+        "ip": nonempty(unquote_field(F.get(F.col("_fields"), 1))),
+        "browser": nonempty(third if keep_quotes else unquote_field(third)),
+    }
     values = fields.select(
         *_key(fields),
         *[F.col(c) for c in carry],
-        nonempty(unquote_field(F.get(F.col("_fields"), 0))).alias("timestamp"),
-        nonempty(unquote_field(F.get(F.col("_fields"), 1))).alias("ip"),
-        nonempty(third if keep_quotes else unquote_field(third)).alias("browser"),
+        *[expr.alias(name) for name, expr in parts.items() if name in need],
     )
-    return _with_event_time(values)
+    return _with_event_time(values, outputs)
 
 
-def decode_json(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_json(
+    messages: DataFrame, keep: list[str] | None = None, outputs: tuple[str, ...] = tuple(_EVENT)
+) -> DataFrame:
     """JSON payloads ``{timestamp, device_info: {ip_address, browser}}`` to events.
 
     Unknown keys are ignored and missing keys or JSON null give null. A non-string value
@@ -77,20 +102,24 @@ def decode_json(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     null) gives all three null.
     """
     carry = [F.col(c) for c in (keep or [])]
+    need = _needed(outputs)
     docs = messages.select(*_key(messages), *carry, F.from_json(utf8_text(F.col("value")), JSON_DOCUMENT).alias("_doc"))
+    parts = {
+        "timestamp": F.col("_doc.timestamp"),
+        "ip": F.col("_doc.device_info.ip_address"),
+        "browser": F.col("_doc.device_info.browser"),
+    }
     values = docs.select(
         *_key(docs),
         *[F.col(c) for c in (keep or [])],
-        F.col("_doc.timestamp").alias("timestamp"),
-        F.col("_doc.device_info.ip_address").alias("ip"),
-        F.col("_doc.device_info.browser").alias("browser"),
+        *[expr.alias(name) for name, expr in parts.items() if name in need],
     )
-    return _with_event_time(values)
+    return _with_event_time(values, outputs)
 
 
 def unify(csv_events: DataFrame, json_events: DataFrame) -> DataFrame:
     """Both wires' events in one table, tagged by ``wire``; nothing is dropped."""
-    cols = [c for c in csv_events.columns]
+    cols = list(csv_events.columns)
     return csv_events.select(F.lit("csv").alias("wire"), *cols).unionByName(
         json_events.select(F.lit("json").alias("wire"), *cols)
     )
@@ -123,7 +152,7 @@ def csv_reason(messages: DataFrame) -> DataFrame:
         nonempty(unquote_field(F.get(F.col("_fields"), 1))).alias("ip"),
         nonempty(unquote_field(F.get(F.col("_fields"), 2))).alias("browser"),
     )
-    events = _with_event_time(values)
+    events = _with_event_time(values, tuple(_EVENT))
     reason = F.coalesce(
         F.col("_early"),
         F.when(F.col("event_time").isNull(), "bad_time")

@@ -23,6 +23,31 @@ def json_messages(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, JSON_TOPIC))
 
 
+def wire_events(
+    spark: SparkSession,
+    root: str,
+    outputs: tuple[str, ...],
+    wires: tuple[str, ...] = ("csv", "json"),
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Decoded events of the given wires with only the ``outputs`` event columns and a
+    ``wire`` column, for jobs that need no message key: only the payload (and ``keep``)
+    columns are read, and only the wanted fields are decoded."""
+    parts = []
+    for wire in wires:
+        topic = CSV_TOPIC if wire == "csv" else JSON_TOPIC
+        messages = spread(read_table(spark, root, topic).select("value", *keep))
+        if wire == "csv":
+            events = decode.decode_csv(messages, keep=list(keep), outputs=outputs)
+        else:
+            events = decode.decode_json(messages, keep=list(keep), outputs=outputs)
+        parts.append(events.select(F.lit(wire).alias("wire"), *events.columns))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def decode_csv_events(spark: SparkSession, root: str) -> DataFrame:
     """Every CSV message as an event, keyed by (topic, partition, offset)."""
     return decode.decode_csv(csv_messages(spark, root))

@@ -14,9 +14,8 @@ from connlens.plans.decoding import (
     JSON_TOPIC,
     csv_events_with_arrival,
     csv_messages,
-    decode_csv_events,
     message_events,
-    unified_events,
+    wire_events,
 )
 
 # The span of the landed topics, for the minute grid of the anomaly report.
@@ -28,7 +27,7 @@ def decode_quality_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_ip_values(spark: SparkSession, root: str) -> DataFrame:
-    return events.invalid_ip_values(unified_events(spark, root).select("wire", "ip"))
+    return events.invalid_ip_values(wire_events(spark, root, ("ip",)))
 
 
 def _both_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +60,7 @@ def dedupe_retried_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ip_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return windows.sessions(decode_csv_events(spark, root).select("ip", "event_time"))
+    return windows.sessions(wire_events(spark, root, ("ip", "event_time"), ("csv",)))
 
 
 def new_ip_first_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -69,45 +68,45 @@ def new_ip_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_10min_by_ip(spark: SparkSession, root: str) -> DataFrame:
-    return windows.sliding_counts(decode_csv_events(spark, root), "10 minutes", "1 minute", "ip")
+    return windows.sliding_counts(wire_events(spark, root, ("ip", "event_time"), ("csv",)), "10 minutes", "1 minute", "ip")
 
 
 def distinct_agents_per_ip(spark: SparkSession, root: str) -> DataFrame:
-    return events.distinct_agents_per_ip(unified_events(spark, root).select("ip", "browser"))
+    return events.distinct_agents_per_ip(wire_events(spark, root, ("ip", "browser")))
 
 
 def archive_stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
     archive_days = reports.with_parsed_time(archive(spark, root).select("timestamp")).select("date")
-    stream_days = decode_csv_events(spark, root).select(utc_date(F.col("event_time")).alias("date"))
+    stream_days = wire_events(spark, root, ("event_time",), ("csv",)).select(utc_date(F.col("event_time")).alias("date"))
     return events.daily_reconcile(archive_days, stream_days)
 
 
 def agent_share_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return events.agent_share_by_day(decode_csv_events(spark, root).select("browser", "event_time"))
+    return events.agent_share_by_day(wire_events(spark, root, ("browser", "event_time"), ("csv",)))
 
 
 def hourly_connections_by_wire(spark: SparkSession, root: str) -> DataFrame:
-    return events.hourly_by_wire(unified_events(spark, root).select("wire", "event_time"))
+    return events.hourly_by_wire(wire_events(spark, root, ("event_time",)))
 
 
 def volume_anomaly_minutes(spark: SparkSession, root: str) -> DataFrame:
     start, end = ANOMALY_SPAN
-    return events.volume_anomalies(decode_csv_events(spark, root).select("event_time"), start, end)
+    return events.volume_anomalies(wire_events(spark, root, ("event_time",), ("csv",)), start, end)
 
 
 def rate_limit_alerts(spark: SparkSession, root: str, threshold: int = 20) -> DataFrame:
-    return events.rate_limit_alerts(decode_csv_events(spark, root).select("ip", "event_time"), threshold)
+    return events.rate_limit_alerts(wire_events(spark, root, ("ip", "event_time"), ("csv",)), threshold)
 
 
 def approx_distinct_ips_per_day(spark: SparkSession, root: str) -> DataFrame:
-    timed = unified_events(spark, root).filter(F.col("event_time").isNotNull() & F.col("ip").isNotNull())
+    timed = wire_events(spark, root, ("ip", "event_time")).filter(F.col("event_time").isNotNull() & F.col("ip").isNotNull())
     dated = timed.select(utc_date(F.col("event_time")).alias("date"), "ip")
     return sketches.approx_distinct(dated, ["date"], "ip", "estimated_distinct_ips")
 
 
 def approx_heavy_hitter_ips(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.heavy_hitters(unified_events(spark, root).select("ip"), "ip")
+    return sketches.heavy_hitters(wire_events(spark, root, ("ip",)).select("ip"), "ip")
 
 
 def approx_top_agents(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.top_items(unified_events(spark, root).select("browser"), "browser", k=20)
+    return sketches.top_items(wire_events(spark, root, ("browser",)).select("browser"), "browser", k=20)
