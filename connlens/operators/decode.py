@@ -53,6 +53,14 @@ def _with_event_time(values: DataFrame, outputs: tuple[str, ...]) -> DataFrame:
     return settled(ordered.select(*extra, *[c for c in _EVENT if c in outputs]))
 
 
+def _one_object(text: Column) -> Column:
+    """Text shaped like exactly one JSON object: '{' ... '}' with only white space
+    around it. The JSON readers stop after the first object and would accept trailing
+    text; this check rejects it."""
+    body = F.btrim(text, F.lit(" \t\r\n"))
+    return body.startswith("{") & body.endswith("}")
+
+
 def _needed(outputs: tuple[str, ...]) -> set[str]:
     need = set(outputs)
     if "event_time" in need:
@@ -103,7 +111,9 @@ def decode_json(
     """
     carry = [F.col(c) for c in (keep or [])]
     need = _needed(outputs)
-    docs = messages.select(*_key(messages), *carry, F.from_json(utf8_text(F.col("value")), JSON_DOCUMENT).alias("_doc"))
+    text = messages.select(*_key(messages), *carry, utf8_text(F.col("value")).alias("_text"))
+    doc = F.when(_one_object(F.col("_text")), F.from_json(F.col("_text"), JSON_DOCUMENT))
+    docs = text.select(*_key(text), *[F.col(c) for c in (keep or [])], doc.alias("_doc"))
     parts = {
         "timestamp": F.col("_doc.timestamp"),
         "ip": F.col("_doc.device_info.ip_address"),
@@ -185,7 +195,8 @@ def json_reason(messages: DataFrame) -> DataFrame:
     missing_ip, missing_agent. Unknown keys are allowed.
     """
     events = decode_json(messages, keep=["value"])
-    doc = F.try_parse_json(utf8_text(F.col("value")))
+    text = utf8_text(F.col("value"))
+    doc = F.when(_one_object(text), F.try_parse_json(text))
 
     def kind(path: str) -> Column:
         return _json_kind(F.try_variant_get(doc, path, "variant"))

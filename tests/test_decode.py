@@ -26,6 +26,7 @@ def _events(df):
     return [(r["timestamp"], r["ip"], r["browser"], r["event_time"]) for r in df.orderBy("offset").collect()]
 
 
+# Made-up payloads for the test, several deliberately malformed.
 CSV_CASES = [
     (b'2024-01-01 10:00:00,10.0.0.1,"Desk/1.0"', ("2024-01-01 10:00:00", "10.0.0.1", "Desk/1.0", T)),
     (b'2024-01-01 10:00:00,10.0.0.1,"Kit (a, b)"', ("2024-01-01 10:00:00", "10.0.0.1", "Kit (a, b)", T)),
@@ -58,6 +59,7 @@ def test_csv_keep_quotes(spark):
     assert got == ['"Desk/1.0"', '"a ""b"" c"', '"open', "plain", None, '""']
 
 
+# Made-up payloads for the test, several deliberately malformed.
 JSON_CASES = [
     b'{"timestamp":"2024-01-01 10:00:00","device_info":{"ip_address":"10.0.0.1","browser":"Desk"}}',
     b'{"timestamp":"2024-01-01 10:00:00","x":1,"device_info":{"ip_address":"10.0.0.1"}}',
@@ -68,6 +70,8 @@ JSON_CASES = [
     b'2024-01-01 10:00:00,10.0.0.1,"Desk"',
     b'{"timestamp":"2024-01-01 10:00:00","device_info":{"ip_address":3232235777,"browser":""}}',
     b'{ "timestamp": "2024-01-01 10:00:00",\n "device_info": {"browser": "M\\u00f6rser"} }\n',
+    b'{"timestamp":"2024-01-01 10:00:00"} trailing text',
+    b'[{"timestamp":"2024-01-01 10:00:00"}]',
     b"",
     None,
 ]
@@ -158,6 +162,7 @@ def test_json_quarantine_reasons(spark):
         b'{"timestamp":"2024-01-01 10:00:00","device_info":{"browser":"x"}}',
         b'{"timestamp":"2024-01-01 10:00:00","device_info":{"ip_address":"1","browser":null}}',
         b'{"timestamp":"2024-01-01 10:00:00","seq":[1],"device_info":{"ip_address":"1","browser":"x"}}',
+        b'{"timestamp":"2024-01-01 10:00:00","device_info":{"ip_address":"1","browser":"x"}} tail',
     ]
     got = [r["reason"] for r in decode.json_reason(_messages(spark, payloads)).orderBy("offset").collect()]
     assert got == [
@@ -171,6 +176,7 @@ def test_json_quarantine_reasons(spark):
         "missing_ip",
         "missing_agent",
         None,
+        "not_json",
     ]
 
 
