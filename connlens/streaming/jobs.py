@@ -19,7 +19,7 @@ from connlens.streaming import storage
 from connlens.streaming.group import QueryGroup
 from connlens.streaming.sinks import append_sink, snapshot_sink
 
-# Output folder names under a job's root, as the reference layout has them.
+# Output folder names under a job's root, in the storage area's standard layout.
 FINALISED_FOLDERS = {"ip": "connections_by_ip", "agent": "connections_by_agent", "day": "connections_by_day"}
 RUNNING_FOLDERS = {"ip_5min": "ip_counts", "agent_5min": "agent_counts", "day": "daily_counts"}
 
