@@ -259,3 +259,26 @@ def test_next_compaction_restores_an_interrupted_swap(spark, workdir):
     report = compaction.compact_table(spark, target, fmt="parquet", files="auto")
     assert report["rows"] == 6
     assert spark.read.parquet(target).count() == 6
+
+
+def test_sweep_copies_committed_rows_of_a_sink_folder(spark, workdir, sf001):
+    from connlens.operators import windows
+    from connlens.sources import file_message_stream
+    from connlens.streaming import jobs
+    from connlens.streaming.sinks import read_committed
+
+    base = f"{workdir}/site/data"
+    sink = f"{base}/metrics/connections_by_ip"
+    stream = file_message_stream(spark, f"{sf001}/csv_messages.parquet")
+    jobs.single_window(stream, windows.MINUTE_BY_IP, sink, "csv", trigger={"availableNow": True}).wait()
+    # A made-up leftover of a failed attempt, which no manifest lists.
+    with open(f"{sink}/part-99999-orphan.json", "w") as f:
+        f.write('{"window_start":"2026-03-02T00:00:00.000Z","ip":"x","connection_count":1}\n')
+    report = {r["folder"].rsplit("/", 1)[1]: (r["action"], r["outcome"]) for r in compaction.sweep(spark, [base], f"{workdir}/copies").collect()}
+    assert report["connections_by_ip"] == ("copy", "done")
+    assert report["connections_by_ip_checkpoint"] == ("skip", "checkpoint")
+    schema = "window_start timestamp, ip string, connection_count long"
+    committed = read_committed(spark, sink, schema)
+    copied = spark.read.schema(schema).json(f"{workdir}/copies/connections_by_ip")
+    assert copied.exceptAll(committed).count() == 0 and committed.exceptAll(copied).count() == 0
+    assert os.path.isdir(f"{sink}/_spark_metadata")
