@@ -79,19 +79,20 @@ def compaction_plan(files: DataFrame) -> DataFrame:
         _sum_if(F.col("is_data"), F.col("length")).alias("data_bytes"),
         F.array_sort(F.collect_set(F.when(F.col("is_data"), _extension(F.col("rest"))))).alias("_formats"),
     )
-    loose = (
-        files.withColumn("folder", F.regexp_extract("path", _AREA_FILE, 0))
-        .filter(F.col("folder") != "")
-        .select(
-            "folder",
-            F.regexp_extract("folder", r"([^/]+)$", 1).alias("name"),
-            F.lit(0).alias("_delta"),
-            F.lit(0).alias("_manifest"),
-            F.when(~F.regexp_extract("folder", r"([^/]+)$", 1).rlike(r"^[_.]"), 1).otherwise(0).cast("bigint").alias("data_files"),
-            F.when(~F.regexp_extract("folder", r"([^/]+)$", 1).rlike(r"^[_.]"), F.col("length")).otherwise(0).cast("bigint").alias("data_bytes"),
-            F.array_compact(F.array(_extension(F.col("path")))).alias("_formats"),
-        )
-        .withColumn("_loose", F.lit(True))
+    # A file lying directly in an area is its own row; it counts as a data file unless
+    # its name starts with '_' or '.'.
+    area_files = files.withColumn("folder", F.regexp_extract("path", _AREA_FILE, 0)).filter(F.col("folder") != "")
+    name = F.regexp_extract("folder", r"([^/]+)$", 1)
+    is_data = ~name.rlike(r"^[_.]")
+    loose = area_files.select(
+        "folder",
+        name.alias("name"),
+        F.lit(0).alias("_delta"),
+        F.lit(0).alias("_manifest"),
+        F.when(is_data, 1).otherwise(0).cast("bigint").alias("data_files"),
+        F.when(is_data, F.col("length")).otherwise(0).cast("bigint").alias("data_bytes"),
+        F.array_compact(F.array(F.when(is_data, _extension(F.col("path"))))).alias("_formats"),
+        F.lit(True).alias("_loose"),
     )
     rows = per_folder.withColumn("_loose", F.lit(False)).unionByName(loose)
     fmt = F.when(F.size("_formats") == 0, F.lit(None)).when(F.size("_formats") == 1, F.col("_formats")[0]).otherwise("mixed")

@@ -15,7 +15,8 @@ WITH per_folder AS (
   SELECT path AS folder, regexp_extract(path, '([^/]+)$', 1) AS name, false AS has_delta, false AS has_manifest,
          CASE WHEN regexp_matches(regexp_extract(path, '([^/]+)$', 1), '^[_.]') THEN 0 ELSE 1 END AS data_files,
          CASE WHEN regexp_matches(regexp_extract(path, '([^/]+)$', 1), '^[_.]') THEN 0 ELSE length END AS data_bytes,
-         CASE WHEN regexp_matches(path, '\.(parquet|json|csv)$') THEN 1 ELSE 0 END AS n_formats,
+         CASE WHEN regexp_matches(path, '\.(parquet|json|csv)$')
+                   AND NOT regexp_matches(regexp_extract(path, '([^/]+)$', 1), '^[_.]') THEN 1 ELSE 0 END AS n_formats,
          regexp_extract(path, '\.(parquet|json|csv)$', 1) AS one_format, true AS loose
   FROM storage_files WHERE regexp_full_match(path, '.*?/data/[^/]+/[^/]+')
 ), rows AS (
