@@ -84,7 +84,7 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     a table of one row per bucket.
     """
     offsets = messages.select("topic", "partition", "offset").distinct()
-    offsets = offsets.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_size)))
+    offsets = settled(offsets.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_size))))
     inside = Window.partitionBy("topic", "partition", "_bucket").orderBy("offset")
     within = (
         offsets.withColumn("_next", F.lead("offset").over(inside))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connlens.functions import parse_event_time
+from connlens.operators.fences import settled
 
 _FOLDER = r"^(.*?/data/[^/]+/[^/]+)/(.+)$"
 _AREA_FILE = r"^(.*?/data/[^/]+)/([^/]+)$"
@@ -128,7 +129,7 @@ def swap_leftovers(files: DataFrame) -> DataFrame:
     """Staging ('_tmp_'), set-aside ('_old_') and new ('_new_') copies of interrupted
     compactions, with the action that restores their target folder."""
     f = with_folders(files)
-    folders = f.groupBy("folder").agg(F.max((F.col("rest") == "_SUCCESS").cast("int")).alias("_success"))
+    folders = settled(f.groupBy("folder").agg(F.max((F.col("rest") == "_SUCCESS").cast("int")).alias("_success")))
     left = folders.filter(F.col("folder").rlike(_LEFTOVER)).select(
         F.col("folder").alias("leftover"),
         F.regexp_extract("folder", _LEFTOVER, 1).alias("target"),
