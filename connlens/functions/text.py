@@ -33,7 +33,12 @@ def csv_fields(text: Column) -> Column:
 
 def unquote_field(field: Column) -> Column:
     """Value of a raw CSV field: a quoted field loses its quotes and each doubled quote
-    stands for one; an unclosed quote runs to the end. Unquoted fields are unchanged."""
+    stands for one; an unclosed quote runs to the end. Unquoted fields are unchanged.
+
+    After the opening quote every doubled quote reads as one quote, also when it
+    follows a closing quote (``"a" ""b"`` gives ``a "b``), and any other quote only
+    closes or reopens a quoted stretch.
+    """
     # After the opening quote, a doubled quote is one quote and any other quote only
     # opens or closes a quoted stretch.
     rest = F.substring(field, 2, 1 << 30)
