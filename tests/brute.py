@@ -51,22 +51,20 @@ def split_fields(line: str) -> list[str]:
 
 
 def unquote(field: str) -> str:
-    """A quoted field loses its quotes; a doubled quote inside stands for one."""
+    """A quoted field loses its quotes; after the opening quote a doubled quote stands
+    for one quote and any other quote only opens or closes a quoted stretch."""
     if not field.startswith('"'):
         return field
-    out, i, inside = [], 1, True
+    out, i = [], 1
     while i < len(field):
-        c = field[i]
-        if inside and c == '"':
+        if field[i] == '"':
             if i + 1 < len(field) and field[i + 1] == '"':
                 out.append('"')
                 i += 2
                 continue
-            inside = False
-        elif not inside and c == '"':
-            inside = True
-        else:
-            out.append(c)
+            i += 1
+            continue
+        out.append(field[i])
         i += 1
     return "".join(out)
 
