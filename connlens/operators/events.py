@@ -7,11 +7,13 @@ job needs them (see ``connlens.plans.decoding.message_events``).
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connlens.functions import epoch_floor, is_plain_ipv4, utc_date, utc_hour, utc_minute
 from connlens.operators.fences import settled
+from connlens.streaming.storage import shared_folder
 
 _MICROS = 1_000_000
 
@@ -230,56 +232,146 @@ def late_arrivals(
     )
 
 
-def dedupe_retries(messages: DataFrame, window_seconds: int = 600) -> DataFrame:
+def dedupe_retries(messages: DataFrame, window_seconds: int = 600, slices: int | None = None) -> DataFrame:
     """The messages left after dropping producer retries, with all their columns.
 
     Per payload, in arrival order (broker time, partition, offset), a message is kept
     if it is the first or arrived more than ``window_seconds`` after the last kept
-    message; null payloads are always kept. Payloads whose fingerprint occurs once are
-    kept without a shuffle. The others are shuffled by payload and cut into runs at
-    silences longer than the window (a silence that long always starts a fresh chain);
-    the keep/drop chain then walks each partition in its sorted order, looking only at
-    runs of two or more messages.
+    message; null payloads are always kept. Payloads whose (topic, hash, length)
+    fingerprint occurs once are kept without a shuffle.
+
+    The other messages are range-partitioned by (payload, arrival) into slices, so a
+    payload sent very often spreads over many tasks. The chain is sequential, but a
+    slice's leading payload segment depends on the slices before it only through the
+    last kept arrival, and that can only select one of the few arrivals within the
+    window of the segment's start. Each slice reports the chain's last kept arrival for
+    each of those entries (one row per slice); the entries are resolved in slice order
+    on that table; a second ordered pass over the same slices emits the kept messages.
     """
-    window_micros = window_seconds * _MICROS
+    spark = messages.sparkSession
+    window = window_seconds * _MICROS
     cols = messages.columns
-    # Payloads sent once are kept as they are; only messages whose fingerprint repeats
-    # are shuffled by payload. Null payloads are always kept.
     repeated = repeated_prints(messages)
     printed = _fingerprinted(messages)
     once = printed.join(repeated, _PRINT, "left_anti").select(*cols)
-    keyed = printed.join(repeated, _PRINT, "left_semi").select(*cols).withColumn("_t", F.unix_micros("timestamp"))
-    order = Window.partitionBy("topic", "value").orderBy("_t", "partition", "offset")
-    runs = (
-        keyed.withColumn("_gap", F.col("_t") - F.lag("_t").over(order))
-        .withColumn("_start", F.when(F.col("_gap").isNull() | (F.col("_gap") > window_micros), 1).otherwise(0))
-        .withColumn("_run", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_run_size", F.count(F.lit(1)).over(Window.partitionBy("topic", "value", "_run")))
-        .sortWithinPartitions("topic", "value", "_t", "partition", "offset")
-        .select(*cols, "_t", "_run", "_run_size")
+    if slices is None:
+        slices = max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    order = ["topic", "_hash", "_len", "value", "_t", "partition", "offset"]
+    shared_folder(spark)
+    # Written once to the shared checkpoint folder, so both passes read the same slices
+    # in the same order.
+    sliced = (
+        printed.join(repeated, _PRINT, "left_semi")
+        .withColumn("_t", F.unix_micros("timestamp"))
+        .repartitionByRange(slices, *order)
+        .sortWithinPartitions(*order)
+        .select(*cols, "_t")
+        .checkpoint()
+        .withColumn("_slice", F.spark_partition_id())
     )
 
-    def walk(batches):
-        # Rows arrive sorted by payload and arrival; a run may continue into the next
-        # batch, so the current run and its last kept time carry over. Self-contained,
-        # so Python workers need nothing but pandas and numpy.
-        current, last = None, None
+    def summarise(batches):
+        # Self-contained (numpy and pandas only), so Python workers import nothing else.
+        slice_id, first_key, first_times, last_key, last_kept, segments = None, None, [], None, None, 0
         for pdf in batches:
-            keep = (pdf["_run_size"] == 1).to_numpy().copy()
-            multi = np.flatnonzero(~keep)
-            if len(multi):
-                topics = pdf["topic"].to_numpy()
-                values = pdf["value"].to_numpy()
-                run_ids = pdf["_run"].to_numpy()
-                times = pdf["_t"].to_numpy()
-                for i in multi:
-                    key = (topics[i], bytes(values[i]), run_ids[i])
-                    if key != current or times[i] > last + window_micros:
+            if len(pdf) == 0:
+                continue
+            slice_id = int(pdf["_slice"].iloc[0])
+            topics, values, times = pdf["topic"].to_numpy(), pdf["value"].to_numpy(), pdf["_t"].to_numpy()
+            for i in range(len(pdf)):
+                key, t = (topics[i], bytes(values[i])), int(times[i])
+                if key != last_key:
+                    segments += 1
+                    last_key, last_kept = key, t
+                    if segments == 1:
+                        first_key = key
+                elif t > last_kept + window:
+                    last_kept = t
+                if segments == 1:
+                    first_times.append(t)
+        if first_key is None:
+            return
+        times = np.array(first_times, dtype=np.int64)
+        limit = int(np.searchsorted(times, times[0] + window, side="right"))
+        entries, exits, previous = [], [], None
+        for i in range(min(limit + 1, len(times))):
+            if times[i] == previous:
+                continue
+            previous = times[i]
+            j = i
+            while True:
+                nxt = int(np.searchsorted(times, times[j] + window, side="right"))
+                if nxt >= len(times):
+                    break
+                j = nxt
+            entries.append(int(times[i]))
+            exits.append(int(times[j]))
+        yield pd.DataFrame(
+            {
+                "slice": [slice_id],
+                "first_topic": [first_key[0]],
+                "first_value": [first_key[1]],
+                "entries": [entries],
+                "exits": [exits],
+                "single": [segments == 1],
+                "last_topic": [last_key[0]],
+                "last_value": [last_key[1]],
+                "last_exit": [last_kept],
+            }
+        )
+
+    summary_schema = (
+        "slice int, first_topic string, first_value binary, entries array<bigint>, exits array<bigint>, "
+        "single boolean, last_topic string, last_value binary, last_exit bigint"
+    )
+    table = sliced.mapInPandas(summarise, summary_schema).orderBy("slice")
+    # One row per slice: resolve each leading segment's entry in slice order.
+    chosen: dict[int, int | None] = {}
+    carry_key, carry_exit = None, None
+    for row in table.toLocalIterator():
+        key = (row["first_topic"], bytes(row["first_value"]))
+        entries, exits = list(row["entries"]), list(row["exits"])
+        if carry_key == key:
+            idx = next((k for k, t in enumerate(entries) if t > carry_exit + window), None)
+            chosen[row["slice"]], exit_t = (None, carry_exit) if idx is None else (entries[idx], exits[idx])
+        else:
+            chosen[row["slice"]], exit_t = entries[0], exits[0]
+        if row["single"]:
+            carry_key, carry_exit = key, exit_t
+        else:
+            carry_key, carry_exit = (row["last_topic"], bytes(row["last_value"])), row["last_exit"]
+
+    def emit(batches):
+        # Leading segment: keep the first arrival at or after its resolved entry (none
+        # when the entry is None), then chain; later segments start a fresh chain.
+        leading, current, last_kept, skip, entry = None, None, None, False, None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            topics, values, times = pdf["topic"].to_numpy(), pdf["value"].to_numpy(), pdf["_t"].to_numpy()
+            keep = np.zeros(len(pdf), dtype=bool)
+            for i in range(len(pdf)):
+                key, t = (topics[i], bytes(values[i])), int(times[i])
+                if key != current:
+                    current = key
+                    if leading is None:
+                        leading = key
+                        entry = chosen[int(pdf["_slice"].iloc[0])]
+                        skip, last_kept = entry is None, None
+                    else:
+                        skip, last_kept, entry = False, t, None
                         keep[i] = True
-                        current, last = key, times[i]
+                        continue
+                if skip:
+                    continue
+                if last_kept is None:
+                    if t >= entry:
+                        keep[i], last_kept = True, t
+                elif t > last_kept + window:
+                    keep[i], last_kept = True, t
             yield pdf.loc[keep, cols]
 
-    kept = runs.mapInPandas(walk, messages.schema)
+    kept = sliced.mapInPandas(emit, messages.schema)
     return once.unionByName(kept)
 
 
