@@ -6,14 +6,12 @@ job needs them (see ``connlens.plans.decoding.message_events``).
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connlens.functions import epoch_floor, is_plain_ipv4, utc_date, utc_hour, utc_minute
 from connlens.operators.fences import settled
-from connlens.streaming.storage import shared_folder
+from connlens.operators.ranks import exact_rank_values
 
 _MICROS = 1_000_000
 
@@ -43,41 +41,6 @@ def invalid_ip_values(events: DataFrame) -> DataFrame:
     return bad.groupBy("wire", "ip").agg(F.count(F.lit(1)).alias("connection_count"))
 
 
-_PRINT = ["topic", "_hash", "_len"]
-
-
-def _fingerprinted(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_hash", F.xxhash64("value")).withColumn("_len", F.octet_length("value"))
-
-
-def repeated_prints(messages: DataFrame) -> DataFrame:
-    """(topic, hash, length) fingerprints seen two or more times: the only payloads that
-    can repeat. Only 16 bytes per message are shuffled to find them."""
-    prints = _fingerprinted(messages.filter(F.col("value").isNotNull()).select("topic", "value"))
-    return prints.groupBy(*_PRINT).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(*_PRINT)
-
-
-def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Payloads delivered two or more times on a topic, with copies and arrival span.
-
-    A fingerprint pass finds the candidate payloads; only messages with a repeated
-    fingerprint are then grouped by their exact bytes, so a hash collision never merges
-    different payloads and single payloads are never shuffled.
-    """
-    candidates = _fingerprinted(messages.filter(F.col("value").isNotNull())).join(
-        repeated_prints(messages), _PRINT, "left_semi"
-    )
-    return (
-        candidates.groupBy("topic", "value")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("timestamp").alias("first_arrival"),
-            F.max("timestamp").alias("last_arrival"),
-        )
-        .filter(F.col("copies") >= 2)
-    )
-
-
 def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Maximal runs of absent offsets between each topic partition's least and greatest.
 
@@ -106,51 +69,6 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def exact_rank_values(values: DataFrame, group: list[str], value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
-    """Exact nearest-rank percentiles (the smallest v with at least p of the values
-    <= v) per group, without sorting any group in one task.
-
-    ``percentile_approx`` with rank error n / accuracy brackets each target rank between
-    two values. One aggregation then keeps the distinct values inside the bracket with
-    their counts and folds every value below it into a single count; a running sum
-    over the bracket (a few values per thousand) finds the exact value. Returns
-    (group..., "_p" (index into probs), "_v").
-    """
-    margin = 3.0 / accuracy
-    bounds = []
-    for p in probs:
-        bounds += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = values.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(F.col(value), bounds, accuracy).alias("_b")
-    )
-    targets = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("_p"),
-                F.col("_b")[2 * i].alias("_lo"),
-                F.col("_b")[2 * i + 1].alias("_hi"),
-                F.ceil(F.col("_n") * F.lit(p)).alias("_r"),
-            )
-            for i, p in enumerate(probs)
-        ]
-    )
-    per_target = values.join(stats, group).select(*group, F.col(value).alias("_x"), F.explode(targets).alias("_t"))
-    kept = per_target.filter(F.col("_x") <= F.col("_t._hi")).select(
-        *group,
-        F.col("_t._p").alias("_p"),
-        F.col("_t._r").alias("_r"),
-        F.when(F.col("_x") >= F.col("_t._lo"), F.col("_x")).alias("_v"),
-    )
-    counted = kept.groupBy(*group, "_p", "_r", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*group, "_p").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(running))
-    return (
-        ranked.filter(F.col("_v").isNotNull() & (F.col("_cum") >= F.col("_r")))
-        .groupBy(*group, "_p")
-        .agg(F.min("_v").alias("_v"))
-    )
-
-
 def lateness_profile_hourly(events: DataFrame) -> DataFrame:
     """Per wire and arrival hour: how far event times trail arrival, in seconds.
 
@@ -232,149 +150,6 @@ def late_arrivals(
     )
 
 
-def dedupe_retries(messages: DataFrame, window_seconds: int = 600, slices: int | None = None) -> DataFrame:
-    """The messages left after dropping producer retries, with all their columns.
-
-    Per payload, in arrival order (broker time, partition, offset), a message is kept
-    if it is the first or arrived more than ``window_seconds`` after the last kept
-    message; null payloads are always kept. Payloads whose (topic, hash, length)
-    fingerprint occurs once are kept without a shuffle.
-
-    The other messages are range-partitioned by (payload, arrival) into slices, so a
-    payload sent very often spreads over many tasks. The chain is sequential, but a
-    slice's leading payload segment depends on the slices before it only through the
-    last kept arrival, and that can only select one of the few arrivals within the
-    window of the segment's start. Each slice reports the chain's last kept arrival for
-    each of those entries (one row per slice); the entries are resolved in slice order
-    on that table; a second ordered pass over the same slices emits the kept messages.
-    """
-    spark = messages.sparkSession
-    window = window_seconds * _MICROS
-    cols = messages.columns
-    repeated = repeated_prints(messages)
-    printed = _fingerprinted(messages)
-    once = printed.join(repeated, _PRINT, "left_anti").select(*cols)
-    if slices is None:
-        slices = max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order = ["topic", "_hash", "_len", "value", "_t", "partition", "offset"]
-    shared_folder(spark)
-    # Written once to the shared checkpoint folder, so both passes read the same slices
-    # in the same order.
-    sliced = (
-        printed.join(repeated, _PRINT, "left_semi")
-        .withColumn("_t", F.unix_micros("timestamp"))
-        .repartitionByRange(slices, *order)
-        .sortWithinPartitions(*order)
-        .select(*cols, "_t")
-        .checkpoint()
-        .withColumn("_slice", F.spark_partition_id())
-    )
-
-    def summarise(batches):
-        # Self-contained (numpy and pandas only), so Python workers import nothing else.
-        slice_id, first_key, first_times, last_key, last_kept, segments = None, None, [], None, None, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            slice_id = int(pdf["_slice"].iloc[0])
-            topics, values, times = pdf["topic"].to_numpy(), pdf["value"].to_numpy(), pdf["_t"].to_numpy()
-            for i in range(len(pdf)):
-                key, t = (topics[i], bytes(values[i])), int(times[i])
-                if key != last_key:
-                    segments += 1
-                    last_key, last_kept = key, t
-                    if segments == 1:
-                        first_key = key
-                elif t > last_kept + window:
-                    last_kept = t
-                if segments == 1:
-                    first_times.append(t)
-        if first_key is None:
-            return
-        times = np.array(first_times, dtype=np.int64)
-        limit = int(np.searchsorted(times, times[0] + window, side="right"))
-        entries, exits, previous = [], [], None
-        for i in range(min(limit + 1, len(times))):
-            if times[i] == previous:
-                continue
-            previous = times[i]
-            j = i
-            while True:
-                nxt = int(np.searchsorted(times, times[j] + window, side="right"))
-                if nxt >= len(times):
-                    break
-                j = nxt
-            entries.append(int(times[i]))
-            exits.append(int(times[j]))
-        yield pd.DataFrame(
-            {
-                "slice": [slice_id],
-                "first_topic": [first_key[0]],
-                "first_value": [first_key[1]],
-                "entries": [entries],
-                "exits": [exits],
-                "single": [segments == 1],
-                "last_topic": [last_key[0]],
-                "last_value": [last_key[1]],
-                "last_exit": [last_kept],
-            }
-        )
-
-    summary_schema = (
-        "slice int, first_topic string, first_value binary, entries array<bigint>, exits array<bigint>, "
-        "single boolean, last_topic string, last_value binary, last_exit bigint"
-    )
-    table = sliced.mapInPandas(summarise, summary_schema).orderBy("slice")
-    # One row per slice: resolve each leading segment's entry in slice order.
-    chosen: dict[int, int | None] = {}
-    carry_key, carry_exit = None, None
-    for row in table.toLocalIterator():
-        key = (row["first_topic"], bytes(row["first_value"]))
-        entries, exits = list(row["entries"]), list(row["exits"])
-        if carry_key == key:
-            idx = next((k for k, t in enumerate(entries) if t > carry_exit + window), None)
-            chosen[row["slice"]], exit_t = (None, carry_exit) if idx is None else (entries[idx], exits[idx])
-        else:
-            chosen[row["slice"]], exit_t = entries[0], exits[0]
-        if row["single"]:
-            carry_key, carry_exit = key, exit_t
-        else:
-            carry_key, carry_exit = (row["last_topic"], bytes(row["last_value"])), row["last_exit"]
-
-    def emit(batches):
-        # Leading segment: keep the first arrival at or after its resolved entry (none
-        # when the entry is None), then chain; later segments start a fresh chain.
-        leading, current, last_kept, skip, entry = None, None, None, False, None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            topics, values, times = pdf["topic"].to_numpy(), pdf["value"].to_numpy(), pdf["_t"].to_numpy()
-            keep = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                key, t = (topics[i], bytes(values[i])), int(times[i])
-                if key != current:
-                    current = key
-                    if leading is None:
-                        leading = key
-                        entry = chosen[int(pdf["_slice"].iloc[0])]
-                        skip, last_kept = entry is None, None
-                    else:
-                        skip, last_kept, entry = False, t, None
-                        keep[i] = True
-                        continue
-                if skip:
-                    continue
-                if last_kept is None:
-                    if t >= entry:
-                        keep[i], last_kept = True, t
-                elif t > last_kept + window:
-                    keep[i], last_kept = True, t
-            yield pdf.loc[keep, cols]
-
-    kept = sliced.mapInPandas(emit, messages.schema)
-    return once.unionByName(kept)
-
-
 def first_seen(events: DataFrame) -> DataFrame:
     """First connection of every address: least event time, then broker time,
     partition and offset. A hash aggregate over a struct, so no group is sorted."""

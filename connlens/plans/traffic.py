@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connlens.functions import utc_date
-from connlens.operators import decode, events, reports, sketches, windows
+from connlens.operators import decode, events, payloads, reports, sketches, windows
 from connlens.plans.archive_reports import archive
 from connlens.sources import read_table
 from connlens.plans.decoding import (
@@ -37,7 +37,7 @@ def _both_topics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return events.duplicate_payloads(_both_topics(spark, root))
+    return payloads.duplicate_payloads(_both_topics(spark, root))
 
 
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,7 @@ def late_arrivals_minute(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_retried_messages(spark: SparkSession, root: str) -> DataFrame:
     """CSV messages without producer retries, decoded."""
     messages = csv_messages(spark, root).select("topic", "partition", "offset", "timestamp", "value")
-    return decode.decode_csv(events.dedupe_retries(messages))
+    return decode.decode_csv(payloads.dedupe_retries(messages))
 
 
 def ip_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from connlens.operators.events import exact_rank_values
+from connlens.operators.ranks import exact_rank_values
 
 
 def test_exact_rank_values_match_nearest_rank(spark):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from connlens.operators.events import dedupe_retries
+from connlens.operators.payloads import dedupe_retries
 from connlens.schemas import MESSAGE
 
 
