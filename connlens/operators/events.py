@@ -106,7 +106,8 @@ def _arrival_ranges(df: DataFrame, arrivals: DataFrame, ranges: int) -> DataFram
     micros = F.unix_micros("arrival")
     probs = [i / ranges for i in range(1, ranges)]
     cuts = arrivals.select(micros.alias("m")).approxQuantile("m", probs, 0.5 / ranges) if probs else []
-    splits = [-float("inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    inner = sorted(set(float(c) for c in cuts)) or [0.0]
+    splits = [-float("inf")] + inner + [float("inf")]
     with_micros = df.withColumn("_m", micros.cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_m", outputCol="_range", handleInvalid="keep").transform(with_micros)
     return bucketed.withColumn("_range", F.col("_range").cast("int")).drop("_m")
