@@ -69,3 +69,41 @@ def test_quarantine_stream_writes_both_outcomes(spark, sf001, workdir):
     assert got_bad.select("partition", "offset", "reason").exceptAll(expected_bad.select("partition", "offset", "reason")).count() == 0
     assert spark.read.parquet(good).count() + got_bad.count() == spark.read.parquet(source).count()
     assert os.path.isdir(f"{workdir}/ckpt/commits")
+
+
+def test_archive_folders_without_rows_and_with_several_headers(spark, workdir):
+    from connlens.operators import reports
+    from connlens.sources import read_archive
+
+    empty = f"{workdir}/empty"
+    os.makedirs(empty)
+    assert reports.total_connections(read_archive(spark, empty)).first()[0] == 0
+    header_only = f"{workdir}/header_only"
+    os.makedirs(header_only)
+    with open(f"{header_only}/part-0.csv", "w") as f:
+        f.write("timestamp,ip,browser,event_time\n")
+    assert read_archive(spark, header_only).count() == 0
+    several = f"{workdir}/several"
+    os.makedirs(several)
+    # Made-up archive rows for the test.
+    for i in range(3):
+        with open(f"{several}/part-{i}.csv", "w") as f:
+            f.write("timestamp,ip,browser,event_time\n")
+            f.write(f'2024-01-01 23:59:59,10.0.0.{i},"Kit (a, b)",2024-01-01T23:59:59.000000Z\n')
+            f.write(f"2024-01-02 00:00:00,10.0.0.{i},Desk,\n")
+    archive = read_archive(spark, several)
+    assert archive.count() == 6
+    days = {str(r["date"]): r["connection_count"] for r in reports.connections_by_day(archive).collect()}
+    assert days == {"2024-01-01": 3, "2024-01-02": 3}
+    assert {r["browser"] for r in archive.collect()} == {"Kit (a, b)", "Desk"}
+
+
+def test_delta_snapshot_needs_the_connector(spark, workdir):
+    import pytest
+
+    from connlens.streaming.sinks import snapshot_sink
+
+    os.makedirs(f"{workdir}/none")
+    stream = file_message_stream(spark, f"{workdir}/none")
+    with pytest.raises(RuntimeError):
+        snapshot_sink(stream.groupBy("topic").count(), f"{workdir}/t", fmt="delta")
