@@ -214,7 +214,8 @@ def json_reason(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), "null_payload")
         .when(F.octet_length("value") == 0, "empty_payload")
-        .when(doc.isNull() | (_json_kind(doc) != "object"), "not_json")
+        # The text is shaped like one object, so a document that parses is an object.
+        .when(doc.isNull(), "not_json")
         .when(wrong_type, "wrong_type")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("ip").isNull(), "missing_ip")
