@@ -172,11 +172,11 @@ def csv_reason(messages: DataFrame) -> DataFrame:
     return settled(events.withColumn("reason", reason).drop("_early"))
 
 
-def _json_kind(v: Column) -> Column:
-    """JSON type of a variant value: null for an absent key, 'null' for JSON null."""
-    schema = F.schema_of_variant(v)
+def _json_kind(schema: Column, present: Column) -> Column:
+    """JSON type from a variant's schema string: null for an absent key, 'null' for
+    JSON null."""
     return (
-        F.when(v.isNull(), None)
+        F.when(~present, None)
         .when(schema == "VOID", "null")
         .when(schema == "STRING", "string")
         .when(schema == "BOOLEAN", "boolean")
@@ -186,6 +186,9 @@ def _json_kind(v: Column) -> Column:
     )
 
 
+_PATHS = {"_ts": "$.timestamp", "_dev": "$.device_info", "_ip": "$.device_info.ip_address", "_br": "$.device_info.browser"}
+
+
 def json_reason(messages: DataFrame) -> DataFrame:
     """Decoded JSON events plus ``reason``: the first check a message fails, or null.
 
@@ -193,35 +196,39 @@ def json_reason(messages: DataFrame) -> DataFrame:
     object), wrong_type (device_info present but not an object, or a time, address or
     agent present with a value that is neither a string nor null), bad_time,
     missing_ip, missing_agent. Unknown keys are allowed.
+
+    Like decoding, the checks run as stacked projections (parse once, one schema string
+    per path, then the kinds, then the reason), so no expression is evaluated twice.
     """
     events = decode_json(messages, keep=["value"])
+    base = [F.col(c) for c in events.columns]
     text = utf8_text(F.col("value"))
-    doc = F.when(_one_object(text), F.try_parse_json(text))
-
-    def kind(path: str) -> Column:
-        return _json_kind(F.try_variant_get(doc, path, "variant"))
+    parsed = events.select(*base, F.when(_one_object(text), F.try_parse_json(text)).alias("_doc"))
+    values = {k: F.try_variant_get(F.col("_doc"), path, "variant") for k, path in _PATHS.items()}
+    typed = parsed.select(
+        *base,
+        F.col("_doc").isNotNull().alias("_parsed"),
+        *[F.schema_of_variant(v).alias(f"{k}_schema") for k, v in values.items()],
+        *[v.isNotNull().alias(f"{k}_present") for k, v in values.items()],
+    )
+    kinds = typed.select(
+        *base, "_parsed", *[_json_kind(F.col(f"{k}_schema"), F.col(f"{k}_present")).alias(k) for k in _PATHS]
+    )
 
-    def not_text(k: Column) -> Column:
-        return k.isNotNull() & ~k.isin("string", "null")
+    def not_text(k: str) -> Column:
+        return F.col(k).isNotNull() & ~F.col(k).isin("string", "null")
 
-    device = kind("$.device_info")
-    wrong_type = (
-        (device.isNotNull() & ~device.isin("object", "null"))
-        | not_text(kind("$.timestamp"))
-        | not_text(kind("$.device_info.ip_address"))
-        | not_text(kind("$.device_info.browser"))
-    )
+    wrong_type = (F.col("_dev").isNotNull() & ~F.col("_dev").isin("object", "null")) | not_text("_ts") | not_text("_ip") | not_text("_br")
     reason = (
         F.when(F.col("value").isNull(), "null_payload")
         .when(F.octet_length("value") == 0, "empty_payload")
-        # The text is shaped like one object, so a document that parses is an object.
-        .when(doc.isNull(), "not_json")
+        .when(~F.col("_parsed"), "not_json")
         .when(wrong_type, "wrong_type")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("ip").isNull(), "missing_ip")
         .when(F.col("browser").isNull(), "missing_agent")
     )
-    return settled(events.withColumn("reason", reason))
+    return settled(kinds.select(*base, reason.alias("reason")))
 
 
 def quarantined(with_reason: DataFrame) -> DataFrame:
