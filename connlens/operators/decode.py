@@ -68,6 +68,20 @@ def _needed(outputs: tuple[str, ...]) -> set[str]:
     return need
 
 
+def _csv_values(fields: DataFrame, keep_quotes: bool, need: set[str]) -> DataFrame:
+    """Timestamp, ip and browser (those in ``need``) from the field array: unquoted in
+    one projection and emptied-to-null in the next, so each regex runs once."""
+    third = F.get(F.col("_fields"), 2)
+    raw = {
+        "timestamp": unquote_field(F.get(F.col("_fields"), 0)),
+        "ip": unquote_field(F.get(F.col("_fields"), 1)),
+        "browser": third if keep_quotes else unquote_field(third),
+    }
+    others = [F.col(c) for c in fields.columns if c != "_fields"]
+    unquoted = fields.select(*others, *[expr.alias(f"_u_{name}") for name, expr in raw.items() if name in need])
+    return unquoted.select(*others, *[nonempty(F.col(f"_u_{name}")).alias(name) for name in raw if name in need])
+
+
 def decode_csv(
     messages: DataFrame,
     keep_quotes: bool = False,
@@ -83,19 +97,7 @@ def decode_csv(
     when present); ``outputs`` names the event columns to compute.
     """
     carry = list(keep or [])
-    need = _needed(outputs)
-    fields = _with_fields(messages, carry)
-    third = F.get(F.col("_fields"), 2)
-    parts = {
-        "timestamp": nonempty(unquote_field(F.get(F.col("_fields"), 0))),
-        "ip": nonempty(unquote_field(F.get(F.col("_fields"), 1))),
-        "browser": nonempty(third if keep_quotes else unquote_field(third)),
-    }
-    values = fields.select(
-        *_key(fields),
-        *[F.col(c) for c in carry],
-        *[expr.alias(name) for name, expr in parts.items() if name in need],
-    )
+    values = _csv_values(_with_fields(messages, carry), keep_quotes, _needed(outputs))
     return _with_event_time(values, outputs)
 
 
@@ -154,14 +156,8 @@ def csv_reason(messages: DataFrame) -> DataFrame:
         .alias("_early"),
     )
     fields = _with_fields(checked, ["value", "_early"])
-    values = fields.select(
-        *_key(fields),
-        "value",
-        F.coalesce(F.col("_early"), F.when(F.size("_fields") < 3, "short_line")).alias("_early"),
-        nonempty(unquote_field(F.get(F.col("_fields"), 0))).alias("timestamp"),
-        nonempty(unquote_field(F.get(F.col("_fields"), 1))).alias("ip"),
-        nonempty(unquote_field(F.get(F.col("_fields"), 2))).alias("browser"),
-    )
+    fields = fields.withColumn("_early", F.coalesce(F.col("_early"), F.when(F.size("_fields") < 3, "short_line")))
+    values = _csv_values(fields, False, set(_EVENT))
     events = _with_event_time(values, tuple(_EVENT))
     reason = F.coalesce(
         F.col("_early"),
