@@ -268,8 +268,11 @@ def _json_kind(v: Column) -> Column:
 
 
 def json_object(line: Column) -> Column:
-    """The line as a variant when it is one complete JSON object, else null."""
-    v = F.try_parse_json(line)
+    """The line as a variant when it is one complete JSON object, else null. The
+    variant parser would accept an object followed by other text, so the line must
+    also be shaped like one object."""
+    body = F.btrim(line, F.lit(" \t\r\n"))
+    v = F.when(body.startswith("{") & body.endswith("}"), F.try_parse_json(line))
     return F.when(_json_kind(v) == "object", v)
 
 
