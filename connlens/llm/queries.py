@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from connlens.llm import bpe
+from connlens.llm import bpe, lines, minhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,3 +23,22 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level BPE tokens of every document: count, digest of the ids, digest of the decoded bytes."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe.token_digests(table(spark, root, "documents"), ranks)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by 85 % equal three-word shingles, with the document that each group keeps."""
+    return minhash.near_duplicates(table(spark, root, "documents"), words=3, percent=85)
+
+
+def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that later documents repeat: line counts and the digest of what stays."""
+    cleaned = lines.drop_repeated_lines(table(spark, root, "documents"), min_chars=20, min_docs=3)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by the clause grammar, learned from the labels that are not held out."""
+    docs = table(spark, root, "documents")
+    grammar = toxicity.fit_from_tables(docs, table(spark, root, "labels"))
+    scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), grammar).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
