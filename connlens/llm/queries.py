@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.llm import bpe, lines, minhash, toxicity
+from connlens.llm import bpe, divergence, lines, minhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +42,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     grammar = toxicity.fit_from_tables(docs, table(spark, root, "labels"))
     scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), grammar).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether it is near enough to its language to keep."""
+    docs = table(spark, root, "documents")
+    judged = docs.select("doc_id", divergence.quality(F.col("text"), divergence.references(docs)).alias("judged"))
+    return judged.select("doc_id", "judged.*")
