@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.llm import bpe, divergence, lines, minhash, toxicity
+from connlens.llm import bpe, divergence, lines, minhash, toxicity, warc
+from connlens.streaming.storage import new_work_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +50,10 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     judged = docs.select("doc_id", divergence.quality(F.col("text"), divergence.references(docs)).alias("judged"))
     return judged.select("doc_id", "judged.*")
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to a web archive, equal payloads once, and what reading it back restores."""
+    folder = new_work_folder(spark, "archive")
+    warc.write_archive(table(spark, root, "pages"), folder)
+    return warc.archive_index(spark, folder)
