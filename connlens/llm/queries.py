@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.llm import bpe, divergence, lines, minhash, toxicity, warc
+from connlens.llm import bpe, divergence, lines, minhash, packing, resharding, toxicity, warc
 from connlens.streaming.storage import new_work_folder
 
 
@@ -57,3 +57,24 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_folder(spark, "archive")
     warc.write_archive(table(spark, root, "pages"), folder)
     return warc.archive_index(spark, folder)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document goes in training sequences of 2,048 to 16,384 bytes."""
+    return packing.pack(table(spark, root, "documents"), packing.byte_length(F.col("text")))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents moved from shards by source, which are uneven, to eight shards of equal bytes."""
+    docs = table(spark, root, "documents")
+    by_source = docs.withColumn("old_shard", F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(8)))
+    moved = resharding.reshard(by_source, new_work_folder(spark, "shards"), old_shard="old_shard", shards=8)
+    return moved.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
