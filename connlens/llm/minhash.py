@@ -184,6 +184,18 @@ def _links_past_hubs(pairs: DataFrame, found: DataFrame, sets: DataFrame, percen
     return rows.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
 
 
+def _probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose id is in ``wanted``, and a few others, without shuffling ``rows``.
+
+    Ids are marked in a bitmap of 2^26 places, broadcast as at most 2^20 rows of 64 places.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 26)).alias("place")
+    word, bit = F.expr("shiftright(place, 6)").alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))")
+    marks = wanted.select(place).select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("marked"))
+    placed = rows.withColumn("place", place).withColumn("word", word)
+    return placed.join(F.broadcast(marks), "word").where(F.col("marked").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(<id_column>, n_shingles, component_id, kept)`` per row of ``docs``.
 
@@ -210,7 +222,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in values], pa.binary())], ["id", "set"])
 
     wanted = pairs.select("id").union(pairs.select("hub")).distinct()
-    sets = stored(rows.join(wanted, "id", "left_semi").mapInArrow(to_sets, "id long, set binary"), "sets")
+    sets = stored(_probably_in(rows, wanted).join(wanted, "id", "left_semi").mapInArrow(to_sets, "id long, set binary"), "sets")
     links = stored(_verified(pairs, sets, percent), "links")
     more = _links_past_hubs(pairs, stored(components(links), "found"), sets, percent)
     found = components(links.union(more))
