@@ -41,6 +41,9 @@ STEMS = (4, 12)
 PRIOR = {"plain": 0.9, "softened": 0.4}
 PRIOR_TEXTS = 4
 
+#: Share of toxic texts, among those that have it, from which on a word beginning can be a stem.
+LEAST_WEIGHT = 0.8
+
 #: Toxic texts with different words around it that a stem must explain.
 LEAST_TEXTS = 3
 
@@ -149,7 +152,7 @@ def learn_stems(toxic: list[str], clean: list[str]) -> dict[str, float]:
     heads = {x[: STEMS[0]] for x in count}
     for text in clean:
         in_clean.update(_begins(text, count.keys() | heads).keys() & count.keys())
-    strong = {x for x, n in count.items() if n / len(toxic) >= 20 * in_clean[x] / max(1, len(clean))}
+    strong = {x for x, n in count.items() if _share(n, in_clean[x], PRIOR["plain"]) >= LEAST_WEIGHT}
     holders: dict[str, dict[int, tuple[str, str]]] = defaultdict(dict)
     for i, text in enumerate(toxic):
         for x, around in _begins(text, strong | {x[: STEMS[0]] for x in strong}).items():
