@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.llm import bpe, divergence, lines, minhash, packing, resharding, toxicity, vectors, warc
+from connlens.llm import bpe, divergence, licenses, lines, minhash, packing, resharding, toxicity, vectors, warc
 from connlens.streaming.storage import new_work_folder
 
 
@@ -83,3 +83,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Embeddings linked by a cosine of 0.9 or more: links and group of each, and which one the group keeps."""
     return vectors.near_duplicate_vectors(table(spark, root, "embeddings"), cosine=0.9)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices and texts found in every document."""
+    return licenses.find_licenses(table(spark, root, "documents"))
