@@ -3,8 +3,11 @@
     python -m connlens finalised-metrics --servers B --topic T --archive P --metrics P [--format json]
     python -m connlens running-metrics   --servers B --topic T --root P [--table-format parquet|delta]
     python -m connlens hourly-ip         --servers B --topic T --output P
+    python -m connlens archive-events    --servers B --topic T --archive P
+    python -m connlens quarantine        --servers B --topic T --events P --quarantine P --checkpoint P
     python -m connlens batch-report      --archive P --reports P
     python -m connlens compact-sweep     --copy-root P ROOT [ROOT ...]
+    python -m connlens compact-json      --tables P --target P [--verbatim]
 
 Streaming jobs read Kafka (``--files PATH`` reads landed topic records instead) and run
 until stopped; ``--available-now`` processes what is there and exits. The session's
@@ -20,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from connlens.sources import file_message_stream, kafka_stream, read_archive
 from connlens.streaming import jobs
+from connlens.streaming.group import QueryGroup
 
 
 def _records(spark: SparkSession, args, starting: str, fail_on_loss: bool):
@@ -51,12 +55,24 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("hourly-ip", help="running hourly count per address as a Parquet snapshot")
     _stream_args(p, "json")
     p.add_argument("--output", required=True)
+    p = sub.add_parser("archive-events", help="append every decoded event to the raw archive")
+    _stream_args(p, "csv")
+    p.add_argument("--archive", required=True)
+    p = sub.add_parser("quarantine", help="write passing events and failing messages to their own tables")
+    _stream_args(p, "csv")
+    p.add_argument("--events", required=True)
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--checkpoint", required=True)
     p = sub.add_parser("batch-report", help="one run of the batch reports over the raw archive")
     p.add_argument("--archive", required=True)
     p.add_argument("--reports", required=True)
     p = sub.add_parser("compact-sweep", help="compact or copy every table folder under the roots")
     p.add_argument("--copy-root", required=True)
     p.add_argument("roots", nargs="+")
+    p = sub.add_parser("compact-json", help="compact the committed metric lines, one file per folder")
+    p.add_argument("--tables", required=True, help="data root with storage_files and sink_lines")
+    p.add_argument("--target", required=True, help="new folder for the compacted files")
+    p.add_argument("--verbatim", action="store_true", help="keep every line byte for byte")
     return top
 
 
@@ -73,6 +89,20 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "hourly-ip":
         records = _records(spark, args, "latest", False)
         group = jobs.hourly_ip(records, args.output, args.wire, trigger)
+    elif args.job == "archive-events":
+        group = jobs.archive_events(_records(spark, args, "earliest", True), args.archive, args.wire, trigger)
+    elif args.job == "quarantine":
+        from connlens.plans.decoding import quarantine_stream
+
+        records = _records(spark, args, "earliest", True)
+        query = quarantine_stream(records, args.wire, args.events, args.quarantine, args.checkpoint, trigger)
+        group = QueryGroup({"quarantine": query})
+    elif args.job == "compact-json":
+        from connlens.plans import storage_area
+
+        compact = storage_area.compact_json_verbatim if args.verbatim else storage_area.compact_json_union
+        compact(spark, args.tables, args.target)
+        return 0
     elif args.job == "batch-report":
         from connlens.plans.maintenance import check_report_root, run_reports
 

@@ -3,6 +3,7 @@
 from connlens.functions.net import ipv4_subnet24, is_plain_ipv4
 from connlens.functions.text import (
     csv_fields,
+    is_one_json_object,
     nonempty,
     strip_legacy_quotes,
     unquote_field,
@@ -20,6 +21,7 @@ __all__ = [
     "csv_fields",
     "epoch_floor",
     "ipv4_subnet24",
+    "is_one_json_object",
     "is_plain_ipv4",
     "nonempty",
     "parse_event_time",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A dotted IPv4 address: four decimal parts 0-255, no leading zeros (0 itself allowed),
 # nothing else around them.
 _PART = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_SHAPE = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$"
+IPV4_SHAPE = rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}\z"
 
 
 def is_plain_ipv4(ip: Column) -> Column:

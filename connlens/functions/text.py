@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # that are neither a comma nor a double quote, and quoted segments, which may hold
 # commas. A segment whose closing quote never comes runs to the end of the line. A
 # doubled quote inside a quoted field reads as two adjacent segments, so it never ends
-# the field. The line gets a leading comma so that every match is non-empty.
-_FIELD = r',((?:[^,"]|"[^"]*"?)*)'
+# the field. The line gets a leading comma so that every match is non-empty. Possessive
+# repeats never step back, so the length of a field is not limited by the matcher's stack.
+_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 
 def utf8_text(value: Column) -> Column:
@@ -45,6 +46,18 @@ def unquote_field(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(rest, F.lit('"("?)'), F.lit("$1"))).otherwise(field)
 
 
+def is_one_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object, with only white space around it.
+
+    JSON readers stop after the first value. Wrapped in brackets the whole text must parse
+    as one element, and wrapped in braces as one member, so nothing can follow the object.
+    """
+    starts = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"_":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(starts & alone & whole, F.lit(False))
+
+
 def nonempty(text: Column) -> Column:
     """Null for an empty string, the value otherwise."""
     return F.when(text != "", text)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from connlens.functions import (
     csv_fields,
+    is_one_json_object,
     nonempty,
     parse_event_time,
     unquote_field,
@@ -53,14 +54,6 @@ def _with_event_time(values: DataFrame, outputs: tuple[str, ...]) -> DataFrame:
     return settled(ordered.select(*extra, *[c for c in _EVENT if c in outputs]))
 
 
-def _one_object(text: Column) -> Column:
-    """Text shaped like exactly one JSON object: '{' ... '}' with only white space
-    around it. The JSON readers stop after the first object and would accept trailing
-    text; this check rejects it."""
-    body = F.btrim(text, F.lit(" \t\r\n"))
-    return body.startswith("{") & body.endswith("}")
-
-
 def _needed(outputs: tuple[str, ...]) -> set[str]:
     need = set(outputs)
     if "event_time" in need:
@@ -114,7 +107,7 @@ def decode_json(
     carry = [F.col(c) for c in (keep or [])]
     need = _needed(outputs)
     text = messages.select(*_key(messages), *carry, utf8_text(F.col("value")).alias("_text"))
-    doc = F.when(_one_object(F.col("_text")), F.from_json(F.col("_text"), JSON_DOCUMENT))
+    doc = F.when(is_one_json_object(F.col("_text")), F.from_json(F.col("_text"), JSON_DOCUMENT))
     docs = text.select(*_key(text), *[F.col(c) for c in (keep or [])], doc.alias("_doc"))
     parts = {
         "timestamp": F.col("_doc.timestamp"),
@@ -191,7 +184,8 @@ def json_reason(messages: DataFrame) -> DataFrame:
     Checks, in order: null_payload, empty_payload, not_json (not one complete JSON
     object), wrong_type (device_info present but not an object, or a time, address or
     agent present with a value that is neither a string nor null), bad_time,
-    missing_ip, missing_agent. Unknown keys are allowed.
+    missing_ip, missing_agent. Unknown keys are allowed. An object that repeats a key is
+    read by the last value; its types are not checked.
 
     Like decoding, the checks run as stacked projections (parse once, one schema string
     per path, then the kinds, then the reason), so no expression is evaluated twice.
@@ -199,11 +193,11 @@ def json_reason(messages: DataFrame) -> DataFrame:
     events = decode_json(messages, keep=["value"])
     base = [F.col(c) for c in events.columns]
     text = utf8_text(F.col("value"))
-    parsed = events.select(*base, F.when(_one_object(text), F.try_parse_json(text)).alias("_doc"))
+    parsed = events.select(*base, is_one_json_object(text).alias("_parsed"), F.try_parse_json(text).alias("_doc"))
     values = {k: F.try_variant_get(F.col("_doc"), path, "variant") for k, path in _PATHS.items()}
     typed = parsed.select(
         *base,
-        F.col("_doc").isNotNull().alias("_parsed"),
+        "_parsed",
         *[F.schema_of_variant(v).alias(f"{k}_schema") for k, v in values.items()],
         *[v.isNotNull().alias(f"{k}_present") for k, v in values.items()],
     )

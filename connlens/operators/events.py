@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from connlens.functions import epoch_floor, is_plain_ipv4, utc_date, utc_hour, utc_minute
 from connlens.operators.fences import settled
 from connlens.operators.ranks import exact_rank_values
+from connlens.streaming.storage import stored
 
 _MICROS = 1_000_000
 
@@ -48,7 +49,7 @@ def offset_gaps(messages: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     gaps that cross a bucket edge come from each bucket's least and greatest offset,
     a table of one row per bucket.
     """
-    offsets = messages.select("topic", "partition", "offset").distinct()
+    offsets = messages.select("topic", "partition", "offset")
     offsets = settled(offsets.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_size))))
     inside = Window.partitionBy("topic", "partition", "_bucket").orderBy("offset")
     within = (
@@ -79,6 +80,8 @@ def lateness_profile_hourly(events: DataFrame) -> DataFrame:
         utc_hour(F.col("arrival")).alias("hour"),
         ((F.unix_micros("arrival") - F.unix_micros("event_time")) / F.lit(float(_MICROS))).alias("lateness"),
     )
+    # Decoded once; the percentiles pass over these three columns again.
+    timed = stored(timed, "lateness")
     stats = timed.groupBy("wire", "hour").agg(
         F.count(F.lit(1)).alias("events"),
         F.max("lateness").alias("max_lateness"),
@@ -114,10 +117,13 @@ def _arrival_ranges(df: DataFrame, arrivals: DataFrame, ranges: int) -> DataFram
 
 
 def late_arrivals(
-    events: DataFrame, delay_seconds: int = 60, window_seconds: int = 60, ranges: int | None = None
+    events: DataFrame, arrivals: DataFrame, delay_seconds: int = 60, window_seconds: int = 60, ranges: int | None = None
 ) -> DataFrame:
     """Events whose window had already closed when they arrived.
 
+    ``arrivals`` holds the ``arrival`` times of the same messages, not decoded; the arrival
+    ranges are cut from it.
+
     The watermark of an event is the greatest event time of all events strictly earlier
     in arrival order (broker time, then partition, then offset), minus the delay. It is
     a running maximum over the global arrival order, computed as a running maximum
@@ -131,7 +137,7 @@ def late_arrivals(
     timed = events.filter(F.col("event_time").isNotNull())
     # One exchange on the range feeds the running maximum and the per-range maximum;
     # the fence keeps column pruning from giving the two consumers different subtrees.
-    ranged = settled(_arrival_ranges(timed, events.select("arrival"), ranges).repartition("_range"))
+    ranged = settled(_arrival_ranges(timed, arrivals, ranges).repartition("_range"))
     order = ["arrival", "partition", "offset"]
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_max", F.max("event_time").over(inside))
@@ -203,15 +209,14 @@ def hourly_by_wire(events: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(events: DataFrame, start: str, end: str, sigmas: float = 3.0) -> DataFrame:
-    """Minutes of [start, end) whose count exceeds the mean plus ``sigmas`` population
+    """Minutes of [start, end), both UTC, whose count exceeds the mean plus ``sigmas`` population
     standard deviations of all minutes of the same UTC hour of day.
 
     Minutes without events count 0: the minute grid is generated with ``range`` over
     the span (one row per minute), and counts are joined onto it.
     """
     spark = events.sparkSession
-    lo = F.to_timestamp(F.lit(start))
-    hi = F.to_timestamp(F.lit(end))
+    lo, hi = (F.to_timestamp(F.lit(f"{x} UTC"), "yyyy-MM-dd HH:mm:ss VV") for x in (start, end))
     bounds = spark.range(1).select(
         (F.unix_micros(lo) / F.lit(60 * _MICROS)).cast("long").alias("a"),
         (F.unix_micros(hi) / F.lit(60 * _MICROS)).cast("long").alias("b"),

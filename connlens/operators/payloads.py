@@ -34,15 +34,11 @@ def repeated_prints(messages: DataFrame) -> DataFrame:
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads delivered two or more times on a topic, with copies and arrival span.
 
-    A fingerprint pass finds the candidate payloads; only messages with a repeated
-    fingerprint are then grouped by their exact bytes, so a hash collision never merges
-    different payloads and single payloads are never shuffled.
+    One aggregation by the exact bytes; copies are pre-combined in every task.
     """
-    candidates = _fingerprinted(messages.filter(F.col("value").isNotNull())).join(
-        repeated_prints(messages), _PRINT, "left_semi"
-    )
     return (
-        candidates.groupBy("topic", "value")
+        messages.filter(F.col("value").isNotNull())
+        .groupBy("topic", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("timestamp").alias("first_arrival"),

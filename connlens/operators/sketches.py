@@ -3,25 +3,20 @@
 * Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``), which are
   mergeable partial aggregates and work as streaming state. Below a few hundred values
   the sketch still holds the exact set of hashes, so small counts come out exact.
-* Heavy hitters use Misra-Gries summaries: every task folds its rows, one Arrow batch at
-  a time, into at most ``capacity`` counters, and the summaries are merged by key. Each
-  estimate is low by at most N / (capacity + 1) in total, whatever the skew.
+* Frequent values use Spark's frequent-items sketch (``approx_top_k``), also mergeable.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from connlens.operators.fences import settled
 
 HLL_LG_K = 14  # 2^14 buckets: relative standard error about 0.8%
 
+#: Values that a frequent-items sketch tracks; its error is below 3.5 / TRACKED of all rows.
+TRACKED = 10_000
+
 
 def approx_distinct(df: DataFrame, group: list, col: str, alias: str = "estimated_distinct") -> DataFrame:
     """HLL estimate of distinct ``col`` values per group, as a double."""
@@ -30,71 +25,36 @@ def approx_distinct(df: DataFrame, group: list, col: str, alias: str = "estimate
     )
 
 
-def _summary_schema(key_type) -> StructType:
-    return StructType([StructField("item", key_type), StructField("n", LongType())])
-
+def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
+    """``(item, n, total)``: the ``k`` most frequent non-null values of ``col`` with estimated
+    counts, and the exact number of non-null values, from one aggregation.
 
-def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
-    """Misra-Gries estimates ``(item, n)`` of the most frequent non-null values of ``col``,
-    plus one row with a null item whose ``n`` is N, the number of non-null values.
-
-    Every value whose true count exceeds N / (capacity + 1) survives, and every estimate
-    is low by at most N / (capacity + 1).
-    """
-    key_type = df.schema[col].dataType
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained, so Python workers need nothing but pandas.
-        counters: dict = {}
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            for item, n in pdf[col].value_counts(sort=False, dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > capacity:
-                # Misra-Gries decrement: subtract the (capacity+1)-th largest count from
-                # every counter and drop those that reach zero; at most ``capacity`` stay.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        items = list(counters.keys()) + [None]
-        yield pd.DataFrame({"item": items, "n": list(counters.values()) + [seen]})
-
-    partial = df.select(col).filter(F.col(col).isNotNull()).mapInPandas(summarise, _summary_schema(key_type))
-    return settled(partial.groupBy("item").agg(F.sum("n").alias("n")))
-
-
-def _with_total(items: DataFrame) -> DataFrame:
-    """Merged summary rows with N attached from the one summary row that holds it.
-
-    The one-row side is joined on a constant key (Spark broadcasts it); both sides come
-    from the same merged summary, whose exchange Spark reuses, so the input is
-    summarised once.
+    An estimate is never below the true count and at most ``3.5 / TRACKED`` of all values
+    above it.
     """
-    total = items.filter(F.col("item").isNull()).select(F.lit(1).alias("_k"), F.col("n").alias("_total"))
-    keyed = items.filter(F.col("item").isNotNull()).withColumn("_k", F.lit(1))
-    return keyed.join(total, "_k").drop("_k")
+    known = df.select(F.col(col).alias("item")).filter(F.col("item").isNotNull())
+    found = known.agg(F.expr(f"approx_top_k(item, {k}, {TRACKED})").alias("items"), F.count("item").alias("total"))
+    return found.select(F.inline("items").alias("item", "n"), "total")
 
 
-def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, slack: float = 0.0005, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
     """Values carrying at least ``share`` of all non-null rows, with estimated counts.
 
-    Estimates are low by at most N / (capacity + 1) <= slack * N, so keeping estimates
-    at or above (share - slack) * N reports every true heavy hitter and nothing whose
-    true count is below (share - slack) * N.
+    Every such value is reported, and none whose true count is below
+    ``share - 3.5 / TRACKED`` of all rows.
     """
-    items = _with_total(frequent_items(df, col, capacity))
-    return items.filter(F.col("n") >= F.lit(share - slack) * F.col("_total")).select(
+    # More values than can reach the share, even with every estimate too high.
+    k = int(1 / (share - 3.5 / TRACKED)) + 1
+    items = frequent_items(df, col, k)
+    return items.filter(F.col("n") >= F.lit(share) * F.col("total")).select(
         F.col("item").alias(col), F.col("n").alias("estimated_count")
     )
 
 
-def top_items(df: DataFrame, col: str, k: int = 20, capacity: int = 2000) -> DataFrame:
-    """The ``k`` values with the largest Misra-Gries estimates, ranked 1..k (ties by
-    value), using the two-stage top-k so no single task ranks the whole summary."""
-    from connlens.operators.reports import top_k_per_group
-
-    items = frequent_items(df, col, capacity).filter(F.col("item").isNotNull()).withColumn("_all", F.lit(0))
-    ranked = top_k_per_group(items, ["_all"], [F.col("n").desc(), F.col("item").asc()], k)
+def top_items(df: DataFrame, col: str, k: int = 20) -> DataFrame:
+    """The ``k`` values with the largest estimated counts, ranked 1..k (ties by value)."""
+    by_count = Window.orderBy(F.col("n").desc(), F.col("item").asc())
+    ranked = frequent_items(df, col, 2 * k).withColumn("rank", F.row_number().over(by_count)).filter(F.col("rank") <= k)
     return ranked.select(F.col("rank").cast("int"), F.col("item").alias(col), F.col("n").alias("estimated_count"))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connlens.functions import parse_event_time
+from connlens.functions import is_one_json_object, parse_event_time
 from connlens.operators.fences import settled
 
 _FOLDER = r"^(.*?/data/[^/]+/[^/]+)/(.+)$"
@@ -268,12 +268,8 @@ def _json_kind(v: Column) -> Column:
 
 
 def json_object(line: Column) -> Column:
-    """The line as a variant when it is one complete JSON object, else null. The
-    variant parser would accept an object followed by other text, so the line must
-    also be shaped like one object."""
-    body = F.btrim(line, F.lit(" \t\r\n"))
-    v = F.when(body.startswith("{") & body.endswith("}"), F.try_parse_json(line))
-    return F.when(_json_kind(v) == "object", v)
+    """The line as a variant when it is exactly one JSON object without repeated keys, else null."""
+    return F.when(is_one_json_object(line), F.try_parse_json(line))
 
 
 def _count_value(v: Column) -> Column:
@@ -323,7 +319,7 @@ UNION_COLUMNS = ["window_start", "date", "ip", "browser", "connection_count"]
 def union_rows(committed: DataFrame) -> DataFrame:
     """Every committed line under the union schema: a JSON object's values as text,
     any other line kept whole in ``corrupt_line``."""
-    is_object = json_object(F.col("line")).isNotNull()
+    is_object = is_one_json_object(F.col("line"))
     doc = F.from_json("line", ", ".join(f"{c} string" for c in UNION_COLUMNS))
     return committed.select(
         "folder",

@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 
 from connlens.operators import decode
 from connlens.sources import read_table
-from connlens.sources.tables import spread
 
 CSV_TOPIC = "csv_messages"
 JSON_TOPIC = "json_messages"
 
 
 def csv_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Landed CSV topic records; a narrow scan is spread before decoding."""
-    return spread(read_table(spark, root, CSV_TOPIC))
+    """Landed CSV topic records."""
+    return read_table(spark, root, CSV_TOPIC)
 
 
 def json_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Landed JSON topic records; a narrow scan is spread before decoding."""
-    return spread(read_table(spark, root, JSON_TOPIC))
+    """Landed JSON topic records."""
+    return read_table(spark, root, JSON_TOPIC)
 
 
 def wire_events(
@@ -36,7 +35,7 @@ def wire_events(
     parts = []
     for wire in wires:
         topic = CSV_TOPIC if wire == "csv" else JSON_TOPIC
-        messages = spread(read_table(spark, root, topic).select("value", *keep))
+        messages = read_table(spark, root, topic).select("value", *keep)
         if wire == "csv":
             events = decode.decode_csv(messages, keep=list(keep), outputs=outputs)
         else:
@@ -104,11 +103,14 @@ def write_validated(with_reason: DataFrame, events_path: str, quarantine_path: s
         with_reason.unpersist()
 
 
-def quarantine_stream(messages: DataFrame, wire: str, events_path: str, quarantine_path: str, checkpoint: str):
+def quarantine_stream(
+    messages: DataFrame, wire: str, events_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
+):
     """Start a stream that validates messages and writes both outcomes each batch."""
     reason = decode.csv_reason if wire == "csv" else decode.json_reason
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_validated(reason(batch), events_path, quarantine_path)
 
-    return messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()

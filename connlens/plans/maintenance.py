@@ -9,7 +9,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from connlens.operators import compaction, reports
 from connlens.operators.compaction import stamp_now
 from connlens.plans.archive_reports import archive
-from connlens.streaming.storage import new_work_folder
+from connlens.streaming.sinks import CSV_WRITE
+from connlens.streaming.storage import new_work_folder, stored
 
 REPORT_FOLDERS = {"ip": "connections_by_ip", "agent": "connections_by_agent", "day": "connections_by_day"}
 _REPORT_KEYS = {"ip": "ip", "agent": "browser", "day": "date"}
@@ -26,31 +27,27 @@ def save_reports(counts: DataFrame, reports_root: str, stamp: str | None = None)
     """Write the ip, agent and day reports as headered CSV folders
     ``<report>_batch_<stamp>`` under one shared run stamp; returns the stamp.
 
-    ``counts`` is the small aggregated result of ``reports.report_counts``; it is
-    persisted so the three writes do not re-read the archive.
+    ``counts`` is the result of ``reports.report_counts``, already stored: the three
+    writes each read it.
     """
     stamp = stamp or stamp_now()
-    counts = counts.persist()
-    try:
-        for report, folder in REPORT_FOLDERS.items():
-            key = _REPORT_KEYS[report]
-            rows = counts.filter(F.col("report") == report).select(
-                F.col("key_value").alias(key), "connection_count"
-            )
-            if report == "day":
-                rows = rows.orderBy(F.col(key).asc_nulls_first())
-            else:
-                rows = rows.orderBy(F.col("connection_count").desc(), F.col(key).asc_nulls_first())
-            rows.write.mode("errorifexists").option("header", True).csv(f"{reports_root.rstrip('/')}/{folder}_batch_{stamp}")
-    finally:
-        counts.unpersist()
+    for report, folder in REPORT_FOLDERS.items():
+        key = _REPORT_KEYS[report]
+        rows = counts.filter(F.col("report") == report).select(
+            F.col("key_value").alias(key), "connection_count"
+        )
+        if report == "day":
+            rows = rows.orderBy(F.col(key).asc_nulls_first())
+        else:
+            rows = rows.orderBy(F.col("connection_count").desc(), F.col(key).asc_nulls_first())
+        rows.write.mode("errorifexists").options(**CSV_WRITE).csv(f"{reports_root.rstrip('/')}/{folder}_batch_{stamp}")
     return stamp
 
 
 def run_reports(spark: SparkSession, events: DataFrame, reports_root: str) -> DataFrame:
     """One run of the batch reporter over ``events`` (archive rows): returns the counts
-    after writing them."""
-    counts = reports.report_counts(events.select("timestamp", "ip", "browser"))
+    after writing them. The archive is counted once, into a table in the shared folder."""
+    counts = stored(reports.report_counts(events.select("timestamp", "ip", "browser")), "counts")
     save_reports(counts, reports_root)
     return counts
 

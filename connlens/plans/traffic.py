@@ -31,7 +31,7 @@ def invalid_ip_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _both_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Both topics' records as landed (no decoding, so no spreading either)."""
+    """Both topics' records as landed."""
     cols = ["topic", "partition", "offset", "timestamp", "value"]
     return read_table(spark, root, CSV_TOPIC).select(*cols).unionByName(read_table(spark, root, JSON_TOPIC).select(*cols))
 
@@ -50,7 +50,8 @@ def lateness_profile_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals_minute(spark: SparkSession, root: str) -> DataFrame:
     """CSV messages that arrive after the one-minute watermark passed their window."""
-    return events.late_arrivals(csv_events_with_arrival(spark, root))
+    arrivals = csv_messages(spark, root).select(F.col("timestamp").alias("arrival"))
+    return events.late_arrivals(csv_events_with_arrival(spark, root), arrivals)
 
 
 def dedupe_retried_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -16,20 +16,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that lands in fewer tasks than the cluster runs at once.
-
-    A table stored as one file with one row group scans in a single task, and so would
-    everything fused into that scan (decoding above all). Such scans are round-robined
-    over the default parallelism first; a scan that already has enough partitions (any
-    large table) is returned unchanged, with no shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One named table of a data root."""
     return spark.read.parquet(table_path(root, name))

@@ -105,9 +105,15 @@ def snapshot_sink(
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start a complete-mode query whose whole result replaces the table each batch."""
+    """Start a complete-mode query whose whole result replaces the table each batch.
+
+    A new checkpoint numbers its batches from 0 again, so it is refused where complete
+    snapshots already lie: readers would keep the older ones.
+    """
     spark = df.sparkSession
     checkpoint = checkpoint or f"{path}_checkpoint"
+    if fmt != "delta" and not storage.list_names(spark, f"{checkpoint}/offsets") and latest_snapshot_id(spark, path) is not None:
+        raise ValueError(f"{path} holds snapshots of another checkpoint; use its checkpoint or a new folder")
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)

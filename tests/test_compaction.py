@@ -279,6 +279,6 @@ def test_sweep_copies_committed_rows_of_a_sink_folder(spark, workdir, sf001):
     assert report["connections_by_ip_checkpoint"] == ("skip", "checkpoint")
     schema = "window_start timestamp, ip string, connection_count long"
     committed = read_committed(spark, sink, schema)
-    copied = spark.read.schema(schema).json(f"{workdir}/copies/connections_by_ip")
+    copied = spark.read.schema(schema).json(compaction.copy_path(f"{workdir}/copies", sink))
     assert copied.exceptAll(committed).count() == 0 and committed.exceptAll(copied).count() == 0
     assert os.path.isdir(f"{sink}/_spark_metadata")
