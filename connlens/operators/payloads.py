@@ -1,34 +1,20 @@
-"""Payload-level jobs: fingerprints, duplicate deliveries and retry removal.
-
-Payload bytes are the expensive thing to shuffle, so every job here first finds the
-(topic, hash, length) fingerprints that repeat, 16 bytes per message, and moves only
-the messages with a repeated fingerprint.
-"""
+"""Payload-level jobs: duplicate deliveries and retry removal."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connlens.streaming.storage import shared_folder
+from connlens.streaming.storage import stored
 
 _MICROS = 1_000_000
 
-
-_PRINT = ["topic", "_hash", "_len"]
-
-
-def _fingerprinted(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_hash", F.xxhash64("value")).withColumn("_len", F.octet_length("value"))
-
-
-def repeated_prints(messages: DataFrame) -> DataFrame:
-    """(topic, hash, length) fingerprints seen two or more times: the only payloads that
-    can repeat. Only 16 bytes per message are shuffled to find them."""
-    prints = _fingerprinted(messages.filter(F.col("value").isNotNull()).select("topic", "value"))
-    return prints.groupBy(*_PRINT).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(*_PRINT)
+#: Earlier than any arrival, in microseconds.
+_NEVER = -(1 << 62)
 
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
@@ -48,144 +34,129 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
+def _runs(pdf: pd.DataFrame) -> list[tuple[int, int]]:
+    """Start and end of each stretch of rows with the same topic and payload."""
+    topics, values = pdf["topic"].to_numpy(), pdf["value"].to_numpy()
+    changes = np.flatnonzero((values[1:] != values[:-1]) | (topics[1:] != topics[:-1])) + 1
+    edges = [0, *changes.tolist(), len(pdf)]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def _walk(times: np.ndarray, last: int, window: int) -> tuple[list[int], int]:
+    """Positions kept among ascending arrivals after the last kept one, and the new last kept."""
+    kept = []
+    while (at := int(np.searchsorted(times, last + window, side="right"))) < len(times):
+        kept.append(at)
+        last = int(times[at])
+    return kept, last
+
+
+def _slice_summary(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+    """What a slice does to the retry chain of the payload that it starts with.
+
+    First a row with the slice's first and last payload and the last arrival kept of the
+    latter; then, for the first payload, ``(until, last)``: if the first arrival kept here is at
+    most ``until``, the last one is ``last``. Only arrivals within the window of the first one
+    can be kept first, and steps with the same outcome are joined.
+    """
+    number, first_key, last_key, last, single = None, None, None, _NEVER, True
+    first_times: list[np.ndarray] = []
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        times = pdf["_t"].to_numpy()
+        for a, b in _runs(pdf):
+            key = (pdf["topic"].iloc[a], bytes(pdf["value"].iloc[a]))
+            if number is None:
+                number, first_key = int(pdf["_slice"].iloc[0]), key
+            elif key != last_key:
+                single = False
+            if key != last_key:
+                last_key, last = key, _NEVER
+            if single:
+                first_times.append(times[a:b])
+            else:
+                _, last = _walk(times[a:b], last, window)
+    if number is None:
+        return
+    times = np.unique(np.concatenate(first_times))
+    options = times[: int(np.searchsorted(times, times[0] + window, side="right")) + 1]
+    outcomes = np.array([_walk(times, int(t) - window - 1, window)[1] for t in options])
+    steps = np.append(outcomes[1:] != outcomes[:-1], True)
+    until, outcome = options[steps], outcomes[steps]
+    head = [number, *first_key, *last_key, single, None, None if last == _NEVER else last]
+    rest = [[number, None, None, None, None, None, int(x), int(y)] for x, y in zip(until, outcome)]
+    columns = ["slice", "first_topic", "first_value", "last_topic", "last_value", "single", "until", "last"]
+    table = pd.DataFrame([head, *rest], columns=columns, dtype=object)
+    yield table.astype({"slice": "int32", "single": "boolean", "until": "Int64", "last": "Int64"})
+
+
+def _resolved(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+    """For each slice, in order, the last arrival kept before it of the payload it starts with."""
+    carried_key, carried, head, done = None, _NEVER, None, True
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            if pd.isna(row.until):
+                head, done = row, False
+                key = (row.first_topic, bytes(row.first_value))
+                before = carried if key == carried_key else _NEVER
+                out.append((row.slice, before))
+                # Until a step below says otherwise, this slice keeps none of its first payload.
+                carried_key, carried = key, before
+                if not row.single:
+                    carried_key, carried, done = (row.last_topic, bytes(row.last_value)), int(row.last), True
+            elif not done and row.until > carried + window:
+                carried, done = int(row.last), True
+        yield pd.DataFrame(out, columns=["slice", "before"])
+
+
 def dedupe_retries(messages: DataFrame, window_seconds: int = 600, slices: int | None = None) -> DataFrame:
     """The messages left after dropping producer retries, with all their columns.
 
-    Per payload, in arrival order (broker time, partition, offset), a message is kept
-    if it is the first or arrived more than ``window_seconds`` after the last kept
-    message; null payloads are always kept. Payloads whose (topic, hash, length)
-    fingerprint occurs once are kept without a shuffle.
-
-    The other messages are range-partitioned by (payload, arrival) into slices, so a
-    payload sent very often spreads over many tasks. The chain is sequential, but a
-    slice's leading payload segment depends on the slices before it only through the
-    last kept arrival, and that can only select one of the few arrivals within the
-    window of the segment's start. Each slice reports the chain's last kept arrival for
-    each of those entries (one row per slice); the entries are resolved in slice order
-    on that table; a second ordered pass over the same slices emits the kept messages.
+    Per payload, in arrival order (broker time, partition, offset), a message is kept if it
+    is the first or arrived more than ``window_seconds`` after the last kept message; null
+    payloads are always kept.
+
+    Messages are range-partitioned once by (payload, arrival) into slices, so a payload sent
+    very often spreads over many tasks. A slice depends on those before it only through the
+    last arrival kept of the payload it starts with. Each slice states what follows from
+    that arrival; one task reads these statements in slice order, row by row, and a second
+    pass over the slices keeps the messages. Two numbers per slice reach the driver.
     """
     spark = messages.sparkSession
     window = window_seconds * _MICROS
     cols = messages.columns
-    repeated = repeated_prints(messages)
-    printed = _fingerprinted(messages)
-    once = printed.join(repeated, _PRINT, "left_anti").select(*cols)
     if slices is None:
         slices = max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order = ["topic", "_hash", "_len", "value", "_t", "partition", "offset"]
-    shared_folder(spark)
-    # Written once to the shared checkpoint folder, so both passes read the same slices
-    # in the same order.
-    sliced = (
-        printed.join(repeated, _PRINT, "left_semi")
-        .withColumn("_t", F.unix_micros("timestamp"))
+    order = ["topic", "_hash", "value", "_t", "partition", "offset"]
+    dealt = (
+        messages.filter(F.col("value").isNotNull())
+        .withColumns({"_hash": F.xxhash64("value"), "_t": F.unix_micros("timestamp")})
         .repartitionByRange(slices, *order)
         .sortWithinPartitions(*order)
-        .select(*cols, "_t")
         .checkpoint()
         .withColumn("_slice", F.spark_partition_id())
     )
+    schema = (
+        "slice int, first_topic string, first_value binary, last_topic string, last_value binary, "
+        "single boolean, until long, last long"
+    )
+    summaries = stored(dealt.mapInPandas(lambda x: _slice_summary(x, window), schema), "retry-slices")
+    in_order = summaries.repartition(1).sortWithinPartitions("slice", F.col("until").asc_nulls_first())
+    before = {r["slice"]: r["before"] for r in in_order.mapInPandas(lambda x: _resolved(x, window), "slice int, before long").collect()}
 
-    def summarise(batches):
-        # Self-contained (numpy and pandas only), so Python workers import nothing else.
-        slice_id, first_key, first_times, last_key, last_kept, segments = None, None, [], None, None, 0
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key, last = None, _NEVER
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            slice_id = int(pdf["_slice"].iloc[0])
-            topics, values, times = pdf["topic"].to_numpy(), pdf["value"].to_numpy(), pdf["_t"].to_numpy()
-            for i in range(len(pdf)):
-                key, t = (topics[i], bytes(values[i])), int(times[i])
+            times, kept = pdf["_t"].to_numpy(), []
+            for a, b in _runs(pdf) if len(pdf) else []:
+                key = (pdf["topic"].iloc[a], bytes(pdf["value"].iloc[a]))
                 if key != last_key:
-                    segments += 1
-                    last_key, last_kept = key, t
-                    if segments == 1:
-                        first_key = key
-                elif t > last_kept + window:
-                    last_kept = t
-                if segments == 1:
-                    first_times.append(t)
-        if first_key is None:
-            return
-        times = np.array(first_times, dtype=np.int64)
-        limit = int(np.searchsorted(times, times[0] + window, side="right"))
-        entries, exits, previous = [], [], None
-        for i in range(min(limit + 1, len(times))):
-            if times[i] == previous:
-                continue
-            previous = times[i]
-            j = i
-            while True:
-                nxt = int(np.searchsorted(times, times[j] + window, side="right"))
-                if nxt >= len(times):
-                    break
-                j = nxt
-            entries.append(int(times[i]))
-            exits.append(int(times[j]))
-        yield pd.DataFrame(
-            {
-                "slice": [slice_id],
-                "first_topic": [first_key[0]],
-                "first_value": [first_key[1]],
-                "entries": [entries],
-                "exits": [exits],
-                "single": [segments == 1],
-                "last_topic": [last_key[0]],
-                "last_value": [last_key[1]],
-                "last_exit": [last_kept],
-            }
-        )
+                    last = before[int(pdf["_slice"].iloc[0])] if last_key is None else _NEVER
+                    last_key = key
+                more, last = _walk(times[a:b], last, window)
+                kept += [a + i for i in more]
+            yield pdf.iloc[kept][cols]
 
-    summary_schema = (
-        "slice int, first_topic string, first_value binary, entries array<bigint>, exits array<bigint>, "
-        "single boolean, last_topic string, last_value binary, last_exit bigint"
-    )
-    table = sliced.mapInPandas(summarise, summary_schema).orderBy("slice")
-    # One row per slice: resolve each leading segment's entry in slice order.
-    chosen: dict[int, int | None] = {}
-    carry_key, carry_exit = None, None
-    for row in table.toLocalIterator():
-        key = (row["first_topic"], bytes(row["first_value"]))
-        entries, exits = list(row["entries"]), list(row["exits"])
-        if carry_key == key:
-            idx = next((k for k, t in enumerate(entries) if t > carry_exit + window), None)
-            chosen[row["slice"]], exit_t = (None, carry_exit) if idx is None else (entries[idx], exits[idx])
-        else:
-            chosen[row["slice"]], exit_t = entries[0], exits[0]
-        if row["single"]:
-            carry_key, carry_exit = key, exit_t
-        else:
-            carry_key, carry_exit = (row["last_topic"], bytes(row["last_value"])), row["last_exit"]
-
-    def emit(batches):
-        # Leading segment: keep the first arrival at or after its resolved entry (none
-        # when the entry is None), then chain; later segments start a fresh chain.
-        leading, current, last_kept, skip, entry = None, None, None, False, None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            topics, values, times = pdf["topic"].to_numpy(), pdf["value"].to_numpy(), pdf["_t"].to_numpy()
-            keep = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                key, t = (topics[i], bytes(values[i])), int(times[i])
-                if key != current:
-                    current = key
-                    if leading is None:
-                        leading = key
-                        entry = chosen[int(pdf["_slice"].iloc[0])]
-                        skip, last_kept = entry is None, None
-                    else:
-                        skip, last_kept, entry = False, t, None
-                        keep[i] = True
-                        continue
-                if skip:
-                    continue
-                if last_kept is None:
-                    if t >= entry:
-                        keep[i], last_kept = True, t
-                elif t > last_kept + window:
-                    keep[i], last_kept = True, t
-            yield pdf.loc[keep, cols]
-
-    kept = sliced.mapInPandas(emit, messages.schema)
-    return once.unionByName(kept)
+    return messages.filter(F.col("value").isNull()).unionByName(dealt.mapInPandas(keep, messages.schema))
