@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.operators import reports, sketches
+from connlens.operators import reports, sketches, visitors
 from connlens.sources import read_table
 
 ARCHIVE_TABLE = "archive_rows"
@@ -87,3 +87,18 @@ def agent_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def archive_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Exact duplicate rows of the archive with their copy counts."""
     return reports.duplicate_rows(archive(spark, root))
+
+
+def weekly_active_ips(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct addresses of the seven days up to each date."""
+    return visitors.active_in_span(reports.with_parsed_time(archive(spark, root).select("timestamp", "ip")))
+
+
+def ip_return_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses by the date they were first seen and how many days later they connect again."""
+    return visitors.return_cohorts(reports.with_parsed_time(archive(spark, root).select("timestamp", "ip")))
+
+
+def archive_duplicate_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of archive lines that restarted writers wrote again."""
+    return visitors.duplicate_stretches(read_table(spark, root, "archive_lines"), read_table(spark, root, "writer_starts"))

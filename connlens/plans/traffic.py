@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connlens.functions import utc_date
-from connlens.operators import decode, events, payloads, reports, sketches, windows
+from connlens.operators import decode, events, payloads, reports, sketches, visitors, windows
 from connlens.plans.archive_reports import archive
 from connlens.sources import read_table
 from connlens.plans.decoding import (
@@ -64,6 +64,11 @@ def ip_sessions(spark: SparkSession, root: str) -> DataFrame:
     return windows.sessions(wire_events(spark, root, ("ip", "event_time"), ("csv",)))
 
 
+def peak_open_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The most client sessions open at the same time on each date."""
+    return visitors.peak_open_sessions(ip_sessions(spark, root))
+
+
 def new_ip_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return events.first_seen(csv_events_with_arrival(spark, root))
 

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["archive_rows", "csv_messages", "json_messages", "storage_files", "sink_lines"]
+TABLES = ["archive_rows", "archive_lines", "writer_starts", "csv_messages", "json_messages", "storage_files", "sink_lines"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
