@@ -68,6 +68,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--reports", required=True)
     p = sub.add_parser("compact-sweep", help="compact or copy every table folder under the roots")
     p.add_argument("--copy-root", required=True)
+    p.add_argument("--inventory", help="Parquet table (path, length, modification_time) to use instead of listing the roots")
     p.add_argument("roots", nargs="+")
     p = sub.add_parser("compact-json", help="compact the committed metric lines, one file per folder")
     p.add_argument("--tables", required=True, help="data root with storage_files and sink_lines")
@@ -112,7 +113,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from connlens.operators.compaction import sweep
 
-        for row in sweep(spark, args.roots, args.copy_root).collect():
+        listing = spark.read.parquet(args.inventory) if args.inventory else None
+        for row in sweep(spark, args.roots, args.copy_root, listing).collect():
             print(row["folder"], row["action"], row["outcome"], row["error"] or "")
         return 0
     try:

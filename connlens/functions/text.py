@@ -18,9 +18,24 @@ from pyspark.sql import functions as F
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
 
+# The well-formed byte sequences of UTF-8, one byte per character.
+_UTF8 = (
+    r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
+
 def utf8_text(value: Column) -> Column:
-    """Binary payload as UTF-8 text; each invalid byte becomes U+FFFD."""
-    return F.make_valid_utf8(value.cast("string"))
+    """Binary payload as UTF-8 text; each invalid byte becomes U+FFFD.
+
+    Spark's own repair writes one U+FFFD for a character that is cut off, however many of
+    its bytes are there, so payloads with invalid bytes are repaired byte by byte.
+    """
+    text = value.cast("string")
+    latin = F.decode(value, "ISO-8859-1")
+    # Each match is a well-formed stretch and the invalid byte after it.
+    mended = F.regexp_replace(latin, F.lit(rf"\G((?:{_UTF8})*+)[\x80-\xFF]"), F.lit("$1\u00ef\u00bf\u00bd"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def csv_fields(text: Column) -> Column:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from connlens.functions import is_plain_ipv4
+from connlens.functions import is_plain_ipv4, utf8_text
 from connlens.operators import compaction, decode, events, payloads, sketches
 from connlens.plans import maintenance, storage_area
 from connlens.sources import file_message_stream
@@ -26,6 +26,28 @@ def test_long_fields_are_decoded_whole(spark):
     assert got[1].browser == "a, " + '"' * 100_000
 
 
+def test_each_invalid_byte_is_replaced(spark):
+    # Made-up payloads: cut-off characters, stray bytes, overlong forms, halves of surrogates.
+    broken = [b"a\xe2\x82", b"\xf0\x9f\x98 x", b"\xff\xfe", b"\xc0\xafz", b"\xed\xa0\x80", "größe €😀".encode() + b"\xe2", b"", b"ok\n\x80\n"]
+
+    def plain(data):
+        out, at = "", 0
+        while at < len(data):
+            for n in (1, 2, 3, 4):
+                try:
+                    out += data[at : at + n].decode()
+                    at += n
+                    break
+                except UnicodeDecodeError:
+                    continue
+            else:
+                out, at = out + "\ufffd", at + 1
+        return out
+
+    got = spark.createDataFrame([(x,) for x in broken], "value binary").select("value", utf8_text(F.col("value")).alias("text")).collect()
+    assert {bytes(r.value): r.text for r in got} == {x: plain(x) for x in broken}
+
+
 # Made-up broken documents: joined objects, text after the object, brackets that close the wrapping.
 NOT_ONE = ['{"timestamp":"a"}{"timestamp":"b"}', '{"timestamp":"a"} junk }', '{"timestamp":"a"},{"b":1}', '{"timestamp":"a"}] [{"b":1}', '{"timestamp":"a"}} {"b":{}}', '[{"timestamp":"a"}]', "{", ""]
 
