@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from connlens.streaming.storage import stored
 
-#: Blocks per old shard: the tasks among which a large shard is split.
-BLOCKS = 128
+#: Bytes of a block of an old shard, and the least number of blocks: the parts in which a shard
+#: is cut, so that no task handles more however large the shard is.
+BLOCK_BYTES, LEAST_BLOCKS = 128 << 20, 128
 
 
 def moving_cost(old: int, new: int) -> int:
@@ -75,7 +76,7 @@ def reshard(docs: DataFrame, folder: str, *, old_shard: str, shards: int, id_col
     0 or more, with the shard that holds the row now; null counts as 0. Shard sizes differ by a
     few rows at most. The result has the columns of ``docs`` it needs: ``(<id_column>,
     <text_column>, size, old_shard, shard, slot)``, where slots number each shard's rows without
-    gaps from 0. Files lie in ``folder/shard=<n>``. Repeated rows and null ids are placed like
+    gaps from 0. What is broadcast has a row per block and new shard. Files lie in ``folder/shard=<n>``. Repeated rows and null ids are placed like
     any other; an empty table gives an empty result.
     """
     text = F.col(text_column).cast("string")
@@ -84,10 +85,11 @@ def reshard(docs: DataFrame, folder: str, *, old_shard: str, shards: int, id_col
         text.alias("text"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.coalesce(F.col(old_shard).cast("int"), F.lit(0)).alias("old"),
-        F.pmod(F.xxhash64(F.col(id_column)), F.lit(BLOCKS)).cast("int").alias("block"),
     )
+    sizes = {r["old"]: r["bytes"] for r in rows.groupBy("old").agg(F.sum("size").alias("bytes")).collect()}
+    count = max(LEAST_BLOCKS, -(-max(sizes.values(), default=0) // BLOCK_BYTES))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
     blocks = stored(rows.groupBy("old", "block").agg(F.sum("size").alias("bytes")), "blocks")
-    sizes = {r["old"]: r["bytes"] for r in blocks.groupBy("old").agg(F.sum("bytes").alias("bytes")).collect()}
     old_shards = max(sizes, default=-1) + 1
     total = sum(sizes.values())
     capacity = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
