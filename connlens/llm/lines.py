@@ -64,7 +64,8 @@ class LineRuns:
 
     def dropped(self, lines: DataFrame, min_docs: int) -> DataFrame:
         """``(id, keys)``: the lines that each document of ``(id, key)`` loses to a later one."""
-        lost = lines.join(self.repeated(min_docs), "key").where(F.col("id") < F.col("last_id"))
+        # Stored, so that Spark can split the join where one line stands in very many documents.
+        lost = lines.join(stored(self.repeated(min_docs), "repeated"), "key").where(F.col("id") < F.col("last_id"))
         return lost.groupBy("id").agg(F.collect_list("key").alias("keys"))
 
 
