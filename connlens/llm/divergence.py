@@ -3,7 +3,8 @@
 Each language has two reference histograms, taken over the whole corpus: character classes,
 and its most common words against all others. A text is compared with every reference by
 Jensen-Shannon distance and judged by the nearest one. Short texts scatter, so each histogram
-is used only from a minimum length on.
+is used only from a minimum length on. Texts in a language too rare for a reference have nothing
+to be compared with, so no distance counts against them.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ CLASSES[128:192], CLASSES[192:] = INNER, BEYOND
 #: Common words in a language's reference, and how many each part of the corpus puts forward.
 COMMON, PUT_FORWARD = 32, 128
 
-#: The least share of all words that makes a language a reference.
-LEAST_SHARE = 0.01
+#: Words from which on a language has a reference, whatever else the corpus holds.
+LEAST_WORDS = 2000
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,7 @@ class Rules:
 class References:
     """Per language: shares of the character classes, and of its common words and all others."""
 
+    languages: list[str]
     classes: np.ndarray
     vocabulary: np.ndarray
     words: list[tuple[np.ndarray, np.ndarray]]
@@ -65,8 +67,8 @@ def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def references(docs: DataFrame, *, lang_column: str = "lang", text_column: str = "text") -> References:
     """Reference histograms over all texts with a language.
 
-    A language counts from ``LEAST_SHARE`` of all words on, so there are few. Each part of the
-    corpus puts forward its most frequent words per language; their sums decide which are common.
+    Every language of ``LEAST_WORDS`` words or more has one. Each part of the corpus puts forward
+    its most frequent words per language; their sums decide which are common.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +96,7 @@ def references(docs: DataFrame, *, lang_column: str = "lang", text_column: str =
     sums = stored(sums, "histograms")
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
     few = sums.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= COMMON)
-    total = Window.partitionBy("kind")
-    few = few.withColumn("share", F.col("n") / F.sum("n").over(total))
-    large = few.where((F.col("kind") == "words") & (F.col("share") >= LEAST_SHARE)).select("lang")
+    large = few.where((F.col("kind") == "words") & (F.col("n") >= LEAST_WORDS)).select("lang")
     found = defaultdict(lambda: defaultdict(dict))
     for r in few.join(large, "lang", "left_semi").orderBy("lang", "kind", "key").collect():
         found[r["lang"]][r["kind"]][r["key"]] = r["n"]
@@ -109,7 +109,7 @@ def references(docs: DataFrame, *, lang_column: str = "lang", text_column: str =
     vocabulary = np.unique(np.concatenate([k for k, _ in words])) if words else np.zeros(0, np.uint64)
     places = [(np.searchsorted(vocabulary, keys), shares) for keys, shares in words]
     shares = np.array([x / x.sum() for x in classes]).reshape(-1, INNER)
-    return References(shares, vocabulary, places)
+    return References(list(found), shares, vocabulary, places)
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -177,34 +177,36 @@ def _judge(part: pa.RecordBatch, refs: References, rules: Rules) -> pa.StructArr
         at = np.minimum(np.searchsorted(refs.vocabulary, folded), len(refs.vocabulary) - 1)
         hit = np.flatnonzero(refs.vocabulary[at] == folded)
         text = np.searchsorted(bounds, hit, side="right") - 1
-        size = len(refs.vocabulary)
-        counts = np.bincount(text * size + at[hit], minlength=len(n_words) * size).reshape(-1, size)
         to_word = []
         for places, share in refs.words:
-            own = counts[:, places]
-            own = np.column_stack([own, n_words - own.sum(axis=1)]) / np.maximum(n_words, 1)[:, None]
-            to_word.append(js_distance(own, share))
-        by_class = np.where(chars >= rules.class_min_chars, to_class.min(axis=0), 0)
-        by_word = np.where(n_words >= rules.word_min_words, np.min(to_word, axis=0), 0)
+            column = np.full(len(refs.vocabulary), len(places))
+            column[places] = np.arange(len(places))
+            own = np.bincount(text * len(share) + column[at[hit]], minlength=len(n_words) * len(share)).reshape(-1, len(share))
+            own[:, -1] = n_words - own[:, :-1].sum(axis=1)
+            to_word.append(js_distance(own / np.maximum(n_words, 1)[:, None], share))
+        known = np.array([x is None or x in refs.languages for x in part.column("lang").to_pylist()], bool)
+        by_class = np.where(known & (chars >= rules.class_min_chars), to_class.min(axis=0), 0)
+        by_word = np.where(known & (n_words >= rules.word_min_words), np.min(to_word, axis=0), 0)
     kept = ~failed & (by_class <= rules.max_class_distance) & (by_word <= rules.max_word_distance)
     word_chars = classes.sum(axis=1) - classes[:, [BLANK, FEED, INNER]].sum(axis=1)
     values = [n_words, word_chars, classes[:, SYMBOL], dup_lines, repeated, failed, by_class, by_word, kept]
     return pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(values, FIELDS.values())], list(FIELDS))
 
 
-def quality(text: Column, refs: References, rules: Rules = Rules()) -> Column:
+def quality(text: Column, refs: References, rules: Rules = Rules(), *, lang: Column | None = None) -> Column:
     """A struct of measures and verdict per text; see ``FIELDS``.
 
     ``kept`` is false for texts of fewer than ``min_words`` words or mostly repeated word
     windows (``base_failed``) and for those too far from every language; a distance is 0 where
-    the text is too short for it or there is no reference. Null reads as empty.
+    the text is too short for it or its language has no reference. Texts whose ``lang`` is null
+    or not given are compared with all references. A null text reads as empty.
     """
     names = {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double"}
 
     @F.arrow_udf(f"struct<{', '.join(f'{k}: {names[v]}' for k, v in FIELDS.items())}>")
-    def judge(texts: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts, langs], ["text", "lang"])
         parts = [_judge(part, refs, rules) for part in slices(batch, "text")]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(FIELDS.items())))
 
-    return judge(text.cast("string"))
+    return judge(text.cast("string"), (F.lit(None) if lang is None else lang).cast("string"))

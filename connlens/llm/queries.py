@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether it is near enough to its language to keep."""
     docs = table(spark, root, "documents")
-    judged = docs.select("doc_id", divergence.quality(F.col("text"), divergence.references(docs)).alias("judged"))
+    judged = docs.select("doc_id", divergence.quality(F.col("text"), divergence.references(docs), lang=F.col("lang")).alias("judged"))
     return judged.select("doc_id", "judged.*")
 
 

@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents long and varied enough, and near the histograms of their language."""
-    return docs.where(divergence.quality(F.col("text"), divergence.references(docs))["kept"])
+    return docs.where(divergence.quality(F.col("text"), divergence.references(docs), lang=F.col("lang"))["kept"])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -40,6 +40,21 @@ def test_texts_unlike_their_language_are_rejected(spark):
     assert alone[0]
 
 
+def test_rare_languages_are_not_judged_by_common_ones(spark):
+    rnd = random.Random(2)
+    text = lambda heads, n: " ".join(rnd.choice(heads) + rnd.choice(["er", "e", "ing", "ly", "est", "al"]) for _ in range(n))
+    common = [text(["riv", "ston", "wint", "hous"], 600) for _ in range(20)]
+    data = [(i, common[i % 20], "en", None, 0, None, None) for i in range(500)]
+    data += [(1000 + i, text(["zub", "kvor", "plim", "dosk"], 600), "xx", None, 0, None, None) for i in range(4)]
+    data += [(2000, text(["ghaf", "jelp", "quon", "vym"], 300), "yy", None, 0, None, None)]
+    data += [(3000, text(["ghaf", "jelp", "quon", "vym"], 300), "en", None, 0, None, None)]
+    docs = frame(spark, data)
+    refs = divergence.references(docs)
+    assert refs.languages == ["en", "xx"]
+    judged = docs.select("doc_id", divergence.quality(F.col("text"), refs, lang=F.col("lang"))["kept"].alias("kept"))
+    assert {r.doc_id for r in judged.collect() if not r.kept} == {3000}
+
+
 def test_matches_depend_on_the_clause():
     grammar = toxicity.Grammar()
     assert grammar.score("You are an idiot.") >= 0.5
