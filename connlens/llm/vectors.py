@@ -1,8 +1,9 @@
 """Near-duplicate vectors by sorted passes over random projections.
 
-In each pass every vector gets a hash of 64 random projections' signs; sorted by it, similar
-vectors tend to stand close together, and each is compared with a bounded window of neighbours.
-Linked vectors are united across passes. Links are then counted inside each group, in blocks.
+In each pass every vector gets a key of random projections' signs; sorted by it, similar vectors
+tend to stand together. All vectors with the same key are compared, however many there are, so
+the chance to miss a pair depends on its cosine only. Linked vectors are united across passes.
+Links are then counted inside each group. Large runs and groups are compared in blocks.
 """
 
 from __future__ import annotations
@@ -19,24 +20,35 @@ from pyspark.sql import functions as F
 from connlens.llm.components import components
 from connlens.streaming.storage import stored
 
-#: Half the window: neighbours that each vector is compared with on either side, at least.
-WINDOW = 256
-
 #: Chance to miss a pair that is exactly as similar as asked for.
 MISS = 1e-3
 
-#: Vectors of a group that one task compares with as many others.
+#: Vectors of a run or group that are compared with as many others at once.
 BLOCK = 1024
 
+#: Bits by which keys may be longer than evenly spread vectors need.
+MORE_BITS = 6
 
-def passes_for(count: int, cosine: float) -> int:
-    """Passes that keep the chance to miss a pair at ``cosine`` below ``MISS`` among ``count`` vectors.
 
-    A pair meets in a pass if it agrees in the bits that single out a window's share of the vectors.
-    """
-    bits = max(1.0, math.log2(max(2, count) / WINDOW))
+def passes_for(bits: int, cosine: float) -> int:
+    """Passes that keep the chance to miss a pair at ``cosine`` below ``MISS``; it meets where all ``bits`` agree."""
     meet = (1 - math.acos(cosine) / math.pi) ** bits
-    return max(1, math.ceil(math.log(MISS) / math.log(1 - meet)))
+    return 1 if meet >= 1 - MISS else math.ceil(math.log(MISS) / math.log1p(-meet))
+
+
+def _key_bits(distinct: DataFrame, cosine: float) -> int:
+    """The key length with which all passes together move the fewest vectors.
+
+    Longer keys need more passes, shorter ones leave longer runs, whose vectors are sent once
+    per block. How long runs get is counted in the first pass. Without any bits all vectors
+    are compared in one pass.
+    """
+    longest = math.ceil(math.log2(max(1, distinct.count() / BLOCK))) + MORE_BITS
+    runs = _keys(distinct, 1, longest, with_vectors=False).groupBy("size", "key").agg(F.count("*").alias("n"))
+    runs = runs.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(longest))))
+    runs = runs.groupBy("size", "bits", F.expr(f"shiftright(key, {longest} - bits)").alias("key")).agg(F.sum("n").alias("n"))
+    moved = runs.groupBy("bits").agg(F.sum(F.col("n") * F.ceil(F.col("n") / BLOCK)).alias("rows")).collect()
+    return min(((r["rows"] * passes_for(r["bits"], cosine), r["bits"]) for r in moved), default=(0, 0))[1]
 
 
 def _unit_rows(values: list[bytes]) -> np.ndarray:
@@ -61,30 +73,31 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(encode, "id long, digest binary, vector binary")
 
 
-def _hashed(vectors: DataFrame, passes: int) -> DataFrame:
-    """``(pass, key, size, id, vector)``: each vector once per pass with its sort key."""
+def _keys(vectors: DataFrame, passes: int, bits: int, *, with_vectors: bool = True) -> DataFrame:
+    """``(pass, key, size)`` and, if asked for, ``(id, vector)``: each vector once per pass with its key."""
 
     def projections(size: int, number: int) -> np.ndarray:
-        return np.random.default_rng([size, number]).standard_normal((size, 64))
+        return np.random.default_rng([size, number]).standard_normal((size, 64))[:, :bits]
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[tuple[int, int], np.ndarray] = {}
+        places = 1 << np.arange(bits, dtype=np.int64)[::-1]
         for batch in batches:
             column = batch.column(1).to_pylist()
             sizes = np.array([len(x) for x in column])
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
-                own = batch.take(pa.array(at))
+                own = batch.take(pa.array(at)).columns if with_vectors else []
                 rows = _unit_rows([column[i] for i in at])
                 for number in range(passes):
                     if (size, number) not in planes:
                         planes[size, number] = projections(int(size) // 8, number)
-                    bits = np.packbits(rows @ planes[size, number] > 0, axis=1)
-                    key = (bits.view(">u8")[:, 0] ^ np.uint64(1 << 63)).astype(np.uint64).view(np.int64)
+                    key = (rows @ planes[size, number] > 0) @ places
                     filled = [pa.array(np.full(len(at), x, np.int32)) for x in (number, size)]
-                    yield pa.RecordBatch.from_arrays([filled[0], pa.array(key), filled[1], *own.columns], ["pass", "key", "size", "id", "vector"])
+                    yield pa.RecordBatch.from_arrays([filled[0], pa.array(key), filled[1], *own], ["pass", "key", "size", "id", "vector"][: 3 + len(own)])
 
-    return vectors.mapInArrow(hashes, "pass int, key long, size int, id long, vector binary")
+    fields = "pass int, key long, size int" + ", id long, vector binary" * with_vectors
+    return vectors.select("id", "vector").mapInArrow(hashes, fields)
 
 
 def _first_reachable(near: np.ndarray) -> np.ndarray:
@@ -99,36 +112,33 @@ def _first_reachable(near: np.ndarray) -> np.ndarray:
         first = lower
 
 
-def _neighbour_links(ordered: DataFrame, cosine: float) -> DataFrame:
-    """Edges ``(a, b)`` that connect the linked vectors of each window of a sorted partition."""
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Each row once per pair of blocks that its block is in; ``blocks`` says how many its group has."""
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rest = table if rest is None else pa.concat_tables([rest, table])
-            while rest.num_rows > 2 * WINDOW:
-                yield from compare(rest.slice(0, 2 * WINDOW))
-                rest = rest.slice(WINDOW)
-        if rest is not None:
-            yield from compare(rest)
-
-    def compare(window: pa.Table) -> Iterator[pa.RecordBatch]:
-        number, size = window.column("pass").to_numpy(), window.column("size").to_numpy()
-        ids, vectors = window.column("id").to_numpy(), window.column("vector").to_pylist()
-        for run in np.unique(np.stack([number, size]), axis=1).T:
-            at = np.flatnonzero((number == run[0]) & (size == run[1]))
-            rows = _unit_rows([vectors[i] for i in at])
-            near = rows @ rows.T >= cosine
-            np.fill_diagonal(near, False)
-            linked = np.flatnonzero(near.any(axis=1))
-            if len(linked):
-                first = _first_reachable(near[np.ix_(linked, linked)])
-                own = ids[at[linked]]
-                more = first != np.arange(len(linked))
-                yield pa.RecordBatch.from_arrays([pa.array(own[more]), pa.array(own[first[more]])], ["a", "b"])
 
-    return ordered.mapInArrow(links, "a long, b long")
+def _run_links(distinct: DataFrame, cosine: float) -> DataFrame:
+    """Edges ``(a, b)`` that connect the linked vectors of each run of equal keys."""
+    bits = _key_bits(distinct, cosine)
+    passes = passes_for(bits, cosine)
+    run = ["pass", "size", "key"]
+    lengths = _keys(distinct, passes, bits, with_vectors=False).groupBy(*run).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    long_runs = stored(lengths.where("blocks > 1"), "long-runs")
+    rows = _keys(distinct, passes, bits).join(long_runs, run, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+
+    def links(group: pa.Table) -> pa.Table:
+        ids, rows = group.column("id").to_numpy(), _unit_rows(group.column("vector").to_pylist())
+        near = rows @ rows.T >= cosine
+        np.fill_diagonal(near, False)
+        linked = np.flatnonzero(near.any(axis=1))
+        first = _first_reachable(near[np.ix_(linked, linked)])
+        own, more = ids[linked], first != np.arange(len(linked))
+        return pa.table({"a": own[more], "b": own[first[more]]})
+
+    pairs = _block_pairs(rows).select(*run, "low", "high", "id", "vector")
+    return pairs.groupBy(*run, "low", "high").applyInArrow(links, "a long, b long")
 
 
 def _link_counts(members: DataFrame, cosine: float) -> DataFrame:
@@ -137,9 +147,7 @@ def _link_counts(members: DataFrame, cosine: float) -> DataFrame:
     A large group is dealt to blocks, and each pair of blocks is compared in a task of its own.
     """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    dealt = _block_pairs(members.join(sizes, "component"))
 
     def count(group: pa.Table) -> pa.Table:
         vectors, copies = group.column("vector").to_pylist(), group.column("copies").to_numpy()
@@ -176,10 +184,7 @@ def near_duplicate_vectors(vectors: DataFrame, *, cosine: float = 0.9, id_column
     usable = stored(_usable(rows), "vectors")
     groups = usable.where("digest is not null and id is not null").groupBy("digest")
     distinct = stored(groups.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector")), "distinct")
-    passes = passes_for(distinct.count(), cosine)
-    hashed = _hashed(distinct.select("id", "vector"), passes).repartitionByRange("pass", "size", "key", "id")
-    links = _neighbour_links(hashed.sortWithinPartitions("pass", "size", "key", "id"), cosine)
-    found = stored(components(links), "groups")
+    found = stored(components(_run_links(distinct, cosine)), "groups")
     members = found.join(distinct, found["node"] == distinct["id"]).select("component", "id", "copies", "vector")
     counts = _link_counts(members, cosine)
     classes = distinct.select("digest", F.col("id").alias("node"), "copies").join(found, "node", "left").join(counts.withColumnRenamed("id", "node"), "node", "left")

@@ -124,6 +124,22 @@ def test_vectors_match_all_pairs(spark):
     assert vectors.near_duplicate_vectors(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("shared, block", [(2.0, 1024), (0.0, 64)])
+def test_pairs_are_found_in_dense_and_even_regions(spark, monkeypatch, shared, block):
+    """All vectors have a part in common, so that unlinked ones have a cosine of 0.8, or none."""
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    rng = np.random.default_rng(7)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    own = unit(rng.standard_normal((5000, 64)))
+    own[:300] = unit(own[300:600] + 0.4 * own[:300])
+    data = own + shared * np.eye(64)[0]
+    near = unit(data) @ unit(data).T >= 0.9
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(data)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table).collect()}
+    assert near.sum() >= 5600
+    assert got == dict(enumerate((near.sum(axis=1) - 1).tolist()))
+
+
 def test_blocks_count_every_link_once(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 8)
     data = [(i, [1.0, i / 1000]) for i in range(50)]
