@@ -5,6 +5,7 @@ threat, target, negation, report or other; insults are word stems with weights.
 grammar reads classes and writes a match where an insult stands, or where a threat reaches a
 target, together with what surrounds it: whether it is aimed at someone, negated, or reported
 as said by others. Stems and the weight of each surrounding are learned from labelled texts.
+Many insults are also plain words, so one aimed at nobody weighs little until labels say more.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ REACH = {"negation": 3, "report": 8, "target": 4}
 STEMS = (4, 12)
 
 #: The share of toxic texts that is expected for a match before any is seen, and how many texts that weighs.
-PRIOR = {"plain": 0.9, "softened": 0.4}
+PRIOR = {"plain": 0.9, "unaimed": 0.4, "softened": 0.4}
 PRIOR_TEXTS = 4
 
 #: Share of toxic texts, among those that have it, from which on a word beginning can be a stem.
@@ -74,12 +75,13 @@ def _clause_grammar() -> dict[tuple, tuple[tuple, tuple | None]]:
 
 @dataclass
 class Grammar:
-    """Stem weights, the weight of each surrounding and the share of toxic texts without a match."""
+    """Stem weights, aimed and unaimed, the weight of each surrounding and the share of toxic texts without a match."""
 
     stems: dict[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, PRIOR["plain"]))
     softened: float = PRIOR["softened"]
     threat: float = PRIOR["plain"]
     unmatched: float = 0.05
+    unaimed: dict[str, float] = field(default_factory=dict)
 
     def __post_init__(self):
         self.classes = {w: k for k, ws in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in ws}
@@ -109,12 +111,20 @@ class Grammar:
         return found
 
     def score(self, text: str | None) -> float:
-        """The chance that the text is toxic: one match that is meant is enough."""
-        clean = 1 - self.unmatched
-        for stem, (_, _, negated, reported) in self.matches(text):
-            weight = self.stems[stem] if stem else self.threat
-            clean *= 1 - weight * (self.softened if negated or reported else 1)
-        return 1 - clean
+        """The chance that the text is toxic: one match that is meant is enough.
+
+        Of softened and unaimed matches only the strongest counts, as long texts repeat them.
+        """
+        clean, weak = 1 - self.unmatched, 0.0
+        for stem, (_, target, negated, reported) in self.matches(text):
+            weight = self.threat if not stem else self.stems[stem] if target else self.unaimed.get(stem, PRIOR["unaimed"])
+            if negated or reported:
+                weak = max(weak, weight * self.softened)
+            elif not target:
+                weak = max(weak, weight)
+            else:
+                clean *= 1 - weight
+        return 1 - clean * (1 - weak)
 
 
 def _share(toxic: int, clean: int, prior: float) -> float:
@@ -178,18 +188,21 @@ def fit(texts: Iterable[tuple[str | None, int | None]]) -> Grammar:
     unexplained = [text for text, label in known if label and not grammar.matches(text)]
     if unexplained:
         grammar = Grammar({**grammar.stems, **learn_stems(unexplained, [text for text, label in known if not label])})
-    seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+    seen: dict[str | tuple, list[int]] = defaultdict(lambda: [0, 0])
     for text, label in known:
-        found = grammar.matches(text)
-        kinds = {("softened" if s[2] or s[3] else "plain") if stem else "threat" for stem, s in found}
-        # A softened match tells something only where nothing stronger matched.
-        kind = next((x for x in ("plain", "threat", "softened") if x in kinds), "none")
-        seen[kind][not label] += 1
+        found = {(("softened" if s[2] or s[3] else "aimed" if s[1] else "unaimed") if stem else "threat", stem) for stem, s in grammar.matches(text)}
+        # A weaker match tells something only where nothing stronger matched.
+        kind = next((x for x in ("aimed", "threat", "unaimed", "softened") if any(x == k for k, _ in found)), "none")
+        for x in (kind, *(x for x in found if x[0] == kind)):
+            seen[x][not label] += 1
+    # The weight of a learned stem comes from texts with any surrounding.
+    unaimed = {x: PRIOR["unaimed"] if x in INSULTS else weight for x, weight in grammar.stems.items()}
     return Grammar(
-        grammar.stems,
+        {x: _share(*seen["aimed", x], PRIOR["plain"]) for x in grammar.stems},
         softened=_share(*seen["softened"], PRIOR["softened"]),
         threat=_share(*seen["threat"], PRIOR["plain"]),
         unmatched=min(0.3, _share(*seen["none"], 0.05)),
+        unaimed={x: _share(*seen["unaimed", x], prior) for x, prior in unaimed.items()},
     )
 
 

@@ -66,6 +66,20 @@ def test_matches_depend_on_the_clause():
     assert grammar.matches("stupid") == [("stupid", ("insult", False, False, False))]
 
 
+def test_insults_aimed_at_nobody_weigh_what_labels_say():
+    """All texts and labels are made up for the test."""
+    grammar = toxicity.Grammar()
+    assert grammar.score("Take out the trash.") < 0.5
+    assert grammar.score("Put the trash here. Burn no trash. " * 20) < 0.5
+    assert grammar.score("The paper said idiot. She is not a loser. He wrote moron. " * 20) < 0.5
+    labelled = [(f"Such a moron {i}.", 1) for i in range(20)] + [(f"The clown {i} came. You clown.", 0) for i in range(20)]
+    learned = toxicity.fit(labelled)
+    assert learned.score("What a moron.") >= 0.5
+    assert learned.score("Take out the trash.") < 0.5
+    assert learned.score("You clown.") < 0.5
+    assert learned.score("You are an idiot.") >= 0.5
+
+
 def test_stems_are_learned_and_held_out(spark):
     """Made-up insults with one stem and changing endings are found in texts that were not learned from."""
     rnd = random.Random(3)
