@@ -10,7 +10,26 @@ _WARRANTY = (
     "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
 )
 
+#: Creative Commons licences: short name, long name and terms.
+_CREATIVE_COMMONS = [
+    ("BY", "Attribution", "attribution"),
+    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-ND", "Attribution-NoDerivatives", "no derivatives"),
+    ("BY-NC", "Attribution-NonCommercial", "non-commercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non-commercial"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non-commercial"),
+]
+
+#: GNU licences whose notices differ in a word or two: id, name and versions.
+_GNU = [
+    ("GPL", "General Public License", ["2", "3"]),
+    ("LGPL", "Lesser General Public License", ["2.1", "3"]),
+    ("LGPL", "Library General Public License", ["2"]),
+    ("AGPL", "Affero General Public License", ["3"]),
+]
+
 TEMPLATES = [
+    ("All rights reserved", "proprietary", "All rights reserved."),
     ("MIT", "permissive", "Released under the MIT License."),
     ("MIT", "permissive", "Licensed under the MIT License."),
     (
@@ -47,26 +66,40 @@ TEMPLATES = [
         "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
         "distribution.",
     ),
-    ("GPL-2.0", "copyleft", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "copyleft", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL",
-        "copyleft",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
-        "version.",
-    ),
+    *[
+        (f"{short}-{version if '.' in version else version + '.0'}", "copyleft", f"This work is licensed under the GNU {name}, version {version}.")
+        for short, name, versions in _GNU
+        for version in versions
+    ],
+    *[
+        (
+            short,
+            "copyleft",
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+            f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        )
+        for short, name, versions in _GNU
+        for version in versions
+        for work in ("program", "library")
+    ],
     (
         "MPL-2.0",
         "copyleft",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    ("CC-BY-4.0", "attribution", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "copyleft", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "non-commercial", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "attribution", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "copyleft", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "non-commercial", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *[(f"CC-{short}-4.0", terms, f"Licensed under CC {short} 4.0.") for short, _, terms in _CREATIVE_COMMONS],
+    *[
+        (f"CC-{short}-4.0", terms, f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+        for short, name, terms in _CREATIVE_COMMONS
+    ],
+    ("CC0-1.0", "public domain", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "public domain", "This work is licensed under a Creative Commons CC0 1.0 Universal License."),
+    ("CC0-1.0", "public domain", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"),
+    (
+        "CC0-1.0",
+        "public domain",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
     ("Unlicense", "public domain", "This is free and unencumbered software released into the public domain."),
 ]

@@ -132,3 +132,22 @@ def test_licenses_match_every_stretch(spark):
     names = {r.doc_id: [x.license for x in r.licenses] for r in found}
     assert names == {0: ["MIT"], 1: ["MIT"], 2: ["MIT"], 3: ["CC-BY-NC-4.0"], 4: [], 5: [], 6: [], 7: [], None: ["CC-BY-NC-4.0"]}
     assert licenses.find_licenses(docs.limit(0)).collect() == []
+
+
+def test_notices_that_differ_in_a_word_get_their_own_license(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = [
+        ("All rights reserved", "Copyright 2020 Some Name. All rights reserved."),
+        ("GPL", gnu.format("program", "", "2")),
+        ("LGPL", gnu.format("library", "Lesser", "2.1")),
+        ("LGPL", gnu.format("program", "Lesser", "3")),
+        ("AGPL", gnu.format("program", "Affero", "3")),
+        ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("CC0-1.0", "Licensed under CC0 1.0."),
+        ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+        ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+        *[(name, text) for name, _, text in licenses.TEMPLATES],
+    ]
+    docs = spark.createDataFrame([(i, f"Before it.\n{text}\nAfter it.") for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.find_licenses(docs).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(notices)}
