@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connlens.llm import bpe, divergence, licenses, lines, minhash, packing, resharding, toxicity, vectors, warc
+from connlens.llm import bpe, divergence, licenses, lines, merkle, minhash, packing, resharding, secrets, spelling, toxicity, vectors, warc
 from connlens.streaming.storage import new_work_folder
 
 
@@ -88,3 +88,49 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices and texts found in every document."""
     return licenses.find_licenses(table(spark, root, "documents"))
+
+
+def owned_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, and how many of their values only one source holds.
+
+    The source counts as owner and each of its documents as a repository.
+    """
+    found = secrets.find_secrets(table(spark, root, "documents"), owner_column="source", repository_column="doc_id")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    patterned = F.filter("spans", lambda x: x["kind"] != "opaque")
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(secrets.listed(patterned).cast("binary"), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda x: x["live"])).cast("long").alias("n_live"),
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle tree over all documents by language, and a check of every document against its root.
+
+    In one of seven documents the length is altered before the check, which must then fail.
+    """
+    docs = table(spark, root, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    checked = merkle.leaf(*[F.when(altered, F.col(c) + 1).otherwise(F.col(c)) if c == "n_chars" else F.col(c) for c in fields])
+    found = merkle.manifest(docs, merkle.leaf(*[F.col(c) for c in fields]), group_column="lang", keep={"checked": checked})
+    digest = lambda c: F.lower(F.hex(c))
+    return found.withColumn("folded", merkle.folded(F.col("checked"), F.col("witness"))).select(
+        "doc_id",
+        *[digest(c).alias(c) for c in ("leaf", "subroot", "root")],
+        digest("folded.siblings").alias("proof_sha256"),
+        digest("folded.root").alias("folded_root"),
+        (F.col("folded.root") == F.col("root")).alias("verified"),
+    )
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of seven letters or more in all documents, each with the more frequent spelling it stands for.
+
+    One in 31 words of a document loses a letter first, so that there are slips to find.
+    """
+    counted = spelling.count_words(table(spark, root, "documents"), min_chars=7, change=spelling.drop_a_letter(31))
+    return spelling.spelling_variants(counted.where("n >= 2"), times=10)
