@@ -6,6 +6,10 @@
     python -m connlens archive-events    --servers B --topic T --archive P
     python -m connlens quarantine        --servers B --topic T --events P --quarantine P --checkpoint P
     python -m connlens batch-report      --archive P --reports P
+    python -m connlens backfill-archive  --servers B --topic T --archive P [P ...] --into P
+    python -m connlens correct-metrics   --servers B --topic T --metrics P --target P
+    python -m connlens repair-archive    --archive P --target P
+    python -m connlens removable-files   --tables P --output P [--keep N] [--age-hours N]
     python -m connlens compact-sweep     --copy-root P ROOT [ROOT ...]
     python -m connlens compact-json      --tables P --target P [--verbatim]
 
@@ -19,9 +23,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from connlens.sources import file_message_stream, kafka_stream, read_archive
+from connlens.sources import file_message_stream, kafka_records, kafka_stream, read_archive, read_archive_lines, read_table
 from connlens.streaming import jobs
 from connlens.streaming.group import QueryGroup
 
@@ -32,10 +36,18 @@ def _records(spark: SparkSession, args, starting: str, fail_on_loss: bool):
     return kafka_stream(spark, args.servers, args.topic, starting_offsets=starting, fail_on_data_loss=fail_on_loss)
 
 
-def _stream_args(p: argparse.ArgumentParser, wire: str) -> None:
+def _record_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--servers", help="Kafka bootstrap servers")
     p.add_argument("--topic", help="Kafka topic")
-    p.add_argument("--files", help="landed topic records to replay instead of Kafka")
+    p.add_argument("--files", help="landed topic records to read instead of Kafka")
+
+
+def _batch_records(spark: SparkSession, args) -> DataFrame:
+    return spark.read.parquet(args.files) if args.files else kafka_records(spark, args.servers, args.topic)
+
+
+def _stream_args(p: argparse.ArgumentParser, wire: str) -> None:
+    _record_args(p)
     p.add_argument("--wire", default=wire, choices=["csv", "json"])
     p.add_argument("--available-now", action="store_true", help="process what is available, then stop")
 
@@ -66,6 +78,22 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("batch-report", help="one run of the batch reports over the raw archive")
     p.add_argument("--archive", required=True)
     p.add_argument("--reports", required=True)
+    p = sub.add_parser("backfill-archive", help="append the topic's events that the archive lacks")
+    _record_args(p)
+    p.add_argument("--archive", required=True, nargs="+", help="all folders that hold the archive")
+    p.add_argument("--into", required=True, help="archive folder for the missing events, not a streaming sink's")
+    p = sub.add_parser("correct-metrics", help="recount the finalised metrics and list the stored counts that are wrong")
+    _record_args(p)
+    p.add_argument("--metrics", required=True)
+    p.add_argument("--target", required=True, help="new folder for the corrected metrics")
+    p = sub.add_parser("repair-archive", help="rewrite the archive without the stretches that restarted writers repeated")
+    p.add_argument("--archive", required=True)
+    p.add_argument("--target", required=True, help="new folder for the repaired archive")
+    p = sub.add_parser("removable-files", help="list the files of the storage area that no reader needs")
+    p.add_argument("--tables", required=True, help="data root with storage_files and sink_lines")
+    p.add_argument("--output", required=True, help="new folder for the list, as CSV")
+    p.add_argument("--keep", type=int, default=3, help="complete snapshots and report runs to keep")
+    p.add_argument("--age-hours", type=int, default=24, help="age from which on files may go")
     p = sub.add_parser("compact-sweep", help="compact or copy every table folder under the roots")
     p.add_argument("--copy-root", required=True)
     p.add_argument("--inventory", help="Parquet table (path, length, modification_time) to use instead of listing the roots")
@@ -77,6 +105,28 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
+def _upkeep(spark: SparkSession, args) -> None:
+    from functools import reduce
+
+    from connlens.operators.storage import removable_files
+    from connlens.plans import upkeep
+    from connlens.plans.streams import read_finalised_metrics
+    from connlens.streaming.storage import exists
+
+    if args.job == "backfill-archive":
+        folders = [p for p in dict.fromkeys([*args.archive, args.into]) if exists(spark, p)]
+        empty = spark.createDataFrame([], "timestamp string, ip string, browser string, event_time timestamp")
+        archived = reduce(DataFrame.unionByName, [read_archive(spark, p) for p in folders], empty)
+        upkeep.backfill(_batch_records(spark, args), archived, args.into)
+    elif args.job == "correct-metrics":
+        upkeep.correct_metrics(_batch_records(spark, args), read_finalised_metrics(spark, args.metrics), args.target)
+    elif args.job == "repair-archive":
+        upkeep.repair(read_archive_lines(spark, args.archive), args.target)
+    else:
+        files, lines = (read_table(spark, args.tables, name) for name in ("storage_files", "sink_lines"))
+        removable_files(files, lines, args.keep, args.age_hours).write.option("header", True).csv(args.output)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"connlens-{args.job}").getOrCreate()
@@ -98,6 +148,9 @@ def main(argv: list[str] | None = None) -> int:
         records = _records(spark, args, "earliest", True)
         query = quarantine_stream(records, args.wire, args.events, args.quarantine, args.checkpoint, trigger)
         group = QueryGroup({"quarantine": query})
+    elif args.job in ("backfill-archive", "correct-metrics", "repair-archive", "removable-files"):
+        _upkeep(spark, args)
+        return 0
     elif args.job == "compact-json":
         from connlens.plans import storage_area
 

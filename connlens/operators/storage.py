@@ -12,7 +12,7 @@ segments starts with '_' or '.'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from connlens.functions import is_one_json_object, parse_event_time
@@ -326,3 +326,46 @@ def union_rows(committed: DataFrame) -> DataFrame:
         *[F.when(is_object, doc.getField(c)).alias(c) for c in UNION_COLUMNS],
         F.when(~is_object, F.col("line")).alias("corrupt_line"),
     )
+
+
+def _superseded(items: DataFrame, group: str, order: str, keep: int) -> DataFrame:
+    """Per ``group``, the ``order`` value of its ``keep``-th newest complete item; older items are not needed."""
+    newest = Window.partitionBy(group).orderBy(F.col(order).desc())
+    ranked = items.filter(F.col("complete") & F.col(order).isNotNull()).withColumn("_rank", F.row_number().over(newest))
+    return ranked.filter(F.col("_rank") == keep).select(group, F.col(order).alias("_oldest_kept"))
+
+
+def removable_files(files: DataFrame, lines: DataFrame, keep: int = 3, age_hours: int = 24) -> DataFrame:
+    """Files that no reader needs any more, with the first reason that holds.
+
+    'leftover': in a copy of an interrupted compaction that recovery would delete; 'orphan':
+    a sink's data file that no manifest lists; 'snapshot' and 'report': ``keep`` complete
+    snapshots of the table, or report runs of the root, are newer. Files written less than
+    ``age_hours`` before the newest file stay, as their writers may still be at work.
+    """
+    f = with_folders(files)
+    newest = files.agg(F.max(F.unix_micros("modification_time"))).first()[0] or 0
+    f = f.filter(F.unix_micros("modification_time") <= newest - age_hours * 3_600_000_000)
+
+    leftovers = swap_leftovers(files).filter("action = 'delete'").select(F.col("leftover").alias("folder"), F.lit(True).alias("_leftover"))
+    orphans = orphan_files(files, lines).select("path", F.lit(True).alias("_orphan"))
+
+    snapshot_id = F.regexp_extract("rest", _SNAPSHOT, 1).try_cast("bigint")
+    is_marker = F.regexp_extract("rest", _SNAPSHOT, 2) == "_SUCCESS"
+    in_snapshots = with_folders(files).filter(F.col("rest").rlike(_SNAPSHOT))
+    snapshots = in_snapshots.groupBy("folder", snapshot_id.alias("_id")).agg(F.max(is_marker).alias("complete"))
+    snapshots = _superseded(snapshots, "folder", "_id", keep).withColumnRenamed("_oldest_kept", "_oldest_snapshot")
+
+    runs = _superseded(report_runs(files), "root", "run_time", keep).withColumnRenamed("_oldest_kept", "_oldest_run")
+    stamp = F.regexp_extract("folder", _REPORT, 2)
+    run_time = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
+
+    f = f.withColumn("root", F.when(F.col("folder").rlike(_REPORT), F.regexp_extract("folder", r"^(.*?/data)/", 1)))
+    f = f.join(leftovers, "folder", "left").join(orphans, "path", "left").join(snapshots, "folder", "left").join(runs, "root", "left")
+    reason = (
+        F.when(F.col("_leftover"), "leftover")
+        .when(F.col("_orphan"), "orphan")
+        .when(F.col("rest").rlike(_SNAPSHOT) & (snapshot_id < F.col("_oldest_snapshot")), "snapshot")
+        .when(run_time < F.col("_oldest_run"), "report")
+    )
+    return f.select("path", reason.alias("reason"), "length", "modification_time").filter(F.col("reason").isNotNull())

@@ -4,11 +4,13 @@ after the tables of a data root. Tests run it against the same tables and compar
 Each statement is its own ``.sql`` file in ``connlens/plans/sql``, named after the job.
 ``{dated_archive}`` stands for the archive with its parsed wire time and UTC date,
 ``{folder_files}`` for the listing split into table folders, and ``{committed_files}``
-for the data files that sink manifests commit.
+for the data files that sink manifests commit; any other name in braces stands for the
+statement of that job.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _DIR = Path(__file__).with_name("sql")
@@ -21,8 +23,11 @@ def _text(name: str) -> str:
 
 def statement(name: str) -> str:
     """The reference SQL of job ``name``, ready to run."""
-    text = _text(name).replace("{committed_files}", _text("_committed_files"))
-    return text.replace("{dated_archive}", _text("_dated_archive")).replace("{folder_files}", _text("_folder_files"))
+    text = _text(name)
+    while found := re.search(r"\{([a-z_]+)\}", text):
+        part = found[1]
+        text = text.replace(found[0], _text(part if (_DIR / f"{part}.sql").exists() else f"_{part}"))
+    return text
 
 
 def statements() -> dict[str, str]:

@@ -1,17 +1,20 @@
 """Readers: message topics (Kafka or files standing in for it), the archive, listings."""
 
-from connlens.sources.streams import file_message_stream, kafka_options, kafka_stream
+from connlens.sources.streams import file_message_stream, kafka_options, kafka_records, kafka_stream
 from connlens.sources.tables import (
     list_files,
     read_archive,
+    read_archive_lines,
     read_table,
 )
 
 __all__ = [
     "file_message_stream",
     "kafka_options",
+    "kafka_records",
     "kafka_stream",
     "list_files",
     "read_archive",
+    "read_archive_lines",
     "read_table",
 ]

@@ -8,6 +8,7 @@ the sink files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from connlens.schemas import ARCHIVE
 
@@ -37,6 +38,21 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The raw archive with each row's ``path``, ``line_no`` and the file's ``modification_time``.
+
+    Rows of a file are numbered without gaps in their order, not from any set number; a file
+    is read by one task.
+    """
+    rows = read_archive(spark, path)
+    return rows.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("modification_time"),
+        *rows.columns,
+    )
+
+
 def list_files(spark: SparkSession, path: str, chunk: int = 100_000) -> DataFrame:
     """Listing of every file under ``path`` as (path, length, modification_time),
     hidden and marker files (``_SUCCESS``, ``_spark_metadata/``, ``.crc``) included.
