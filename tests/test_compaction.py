@@ -75,6 +75,34 @@ def test_json_compaction_unions_keys_and_verbatim_keeps_lines(spark, workdir):
     assert sorted(os.listdir(src)) == ["a.json", "b.json"]
 
 
+def test_json_lines_stay_as_they_are(spark, workdir):
+    """A sweep keeps null fields, numbers, texts of numbers, blank and broken lines, in place and in partitions."""
+    # Made-up JSON lines for the test, two of them deliberately broken.
+    lines = ['{"a":1,"b":null}', '{"a":"1"}', "broken line", "", '{"a": 1.50 , "a": 2}', '{"_corrupt_record": 1}', "\ufffd\u00e9\r", '{"b":']
+    folder = f"{workdir}/data/metrics/plain"
+    for k, part in enumerate(["", "code=007/day=1", "code=007/day=2"]):
+        target = folder if not part else f"{workdir}/data/metrics/parted/{part}"
+        os.makedirs(target)
+        for i in range(3):
+            with open(f"{target}/{i}.json", "w", newline="") as f:
+                f.write("".join(f"{x}\n" for x in lines[i::3]))
+
+    def held(path):
+        found = {}
+        for at, _, names in os.walk(path):
+            for name in names:
+                if name.endswith(".json"):
+                    with open(f"{at}/{name}", newline="") as f:
+                        found.setdefault(os.path.relpath(at, path), []).extend(f.read().split("\n")[:-1])
+        return {at: sorted(x) for at, x in found.items()}
+
+    before = held(folder), held(f"{workdir}/data/metrics/parted")
+    outcomes = {r.folder.rsplit("/", 1)[1]: r.outcome for r in compaction.sweep(spark, [f"{workdir}/data"], f"{workdir}/copies").collect()}
+    assert outcomes == {"plain": "done", "parted": "done"}
+    assert (held(folder), held(f"{workdir}/data/metrics/parted")) == before
+    assert len(_files(folder, ".json")) == 1 and not _files(folder, ".txt")
+
+
 def test_interrupted_swap_is_recovered(spark, workdir):
     target = f"{workdir}/data/metrics/t"
     spark.range(4).write.parquet(f"{target}_new_20260101_000000")
