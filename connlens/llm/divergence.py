@@ -30,8 +30,11 @@ CLASSES[[9, 11, 12, 13, 32]], CLASSES[10] = BLANK, FEED
 CLASSES[list(b"#*$%&|<>")] = SYMBOL
 CLASSES[128:192], CLASSES[192:] = INNER, BEYOND
 
-#: Common words in a language's reference, and how many each part of the corpus puts forward.
-COMMON, PUT_FORWARD = 32, 128
+#: Common words in a language's reference.
+COMMON = 32
+
+#: Word counts that a task holds before it passes them on.
+HELD = 1 << 20
 
 #: Words from which on a language has a reference, whatever else the corpus holds.
 LEAST_WORDS = 2000
@@ -67,33 +70,49 @@ def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def references(docs: DataFrame, *, lang_column: str = "lang", text_column: str = "text") -> References:
     """Reference histograms over all texts with a language.
 
-    Every language of ``LEAST_WORDS`` words or more has one. Each part of the corpus puts forward
-    its most frequent words per language; their sums decide which are common.
+    Every language of ``LEAST_WORDS`` words or more has one. Every task counts its words and
+    passes all counts on, so the references don't depend on how rows are partitioned.
     """
 
+    def rows(lang: str | None, kind: str, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(pa.scalar(lang, pa.string()), len(n)), pa.repeat(kind, len(n)), pa.array(keys), pa.array(n.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "kind", "key", "n"])
+
+    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate([n for _, n in held]), len(keys))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        classes_of: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(9, np.int64))
         for batch in batches:
             for part in slices(batch, "text"):
                 data, offsets = text_bytes(part.column("text"))
                 words, bounds = word_hashes(data, offsets)
                 classes = _class_counts(data, offsets)
-                rows = defaultdict(list)
+                of_lang = defaultdict(list)
                 for i, lang in enumerate(part.column("lang").to_pylist()):
-                    rows[lang].append(i)
-                out = []
-                for lang, at in rows.items():
-                    own, n = np.unique(np.concatenate([words[bounds[i] : bounds[i + 1]] for i in at]), return_counts=True)
-                    top = np.argsort(-n, kind="stable")[:PUT_FORWARD]
-                    out += [(lang, "word", int(own[i]), int(n[i])) for i in top]
-                    out += [(lang, "class", k, int(v)) for k, v in enumerate(classes[at].sum(axis=0)[:INNER])]
-                    out.append((lang, "words", 0, int(n.sum())))
-                lang, kind, key, n = zip(*out)
-                key = pa.array(np.array(key, np.uint64).view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(kind), key, pa.array(n, pa.int64())], ["lang", "kind", "key", "n"])
+                    of_lang[lang].append(i)
+                for lang, at in of_lang.items():
+                    classes_of[lang] += classes[at].sum(axis=0)
+                    counts[lang].append(np.unique(np.concatenate([words[bounds[i] : bounds[i + 1]] for i in at]), return_counts=True))
+                if sum(len(k) for own in counts.values() for k, _ in own) > HELD:
+                    counts = defaultdict(list, {lang: [summed(own)] for lang, own in counts.items()})
+                    if sum(len(own[0][0]) for own in counts.values()) > HELD // 2:
+                        for lang, own in counts.items():
+                            yield rows(lang, "word", own[0][0].view(np.int64), own[0][1])
+                        counts = defaultdict(list)
+        for lang, own in counts.items():
+            keys, n = summed(own)
+            yield rows(lang, "word", keys.view(np.int64), n)
+        for lang, own in classes_of.items():
+            yield rows(lang, "class", np.arange(INNER, dtype=np.int64), own[:INNER])
 
     texts = docs.where(F.col(lang_column).isNotNull()).select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text"))
     sums = texts.mapInArrow(count, "lang string, kind string, key long, n long").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     sums = stored(sums, "histograms")
+    totals = sums.where("kind = 'word'").groupBy("lang").agg(F.lit("words").alias("kind"), F.lit(0).cast("long").alias("key"), F.sum("n").alias("n"))
+    sums = sums.unionByName(totals)
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
     few = sums.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= COMMON)
     large = few.where((F.col("kind") == "words") & (F.col("n") >= LEAST_WORDS)).select("lang")

@@ -97,7 +97,9 @@ def _colliding(texts: DataFrame, entries: int) -> DataFrame:
         "id", F.xxhash64("i", F.get("a", F.expr(f"cast(i div {entries} as int)")), F.get("b", F.col("i") % entries)).alias("slot")
     )
     hubs = slots.groupBy("slot").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    return slots.join(hubs.drop("last"), "slot").where("id <> hub").select("hub", "id").distinct()
+    # Stored, so that Spark can split the join where very many texts share a slot.
+    hubs = stored(hubs.drop("last"), "hubs")
+    return slots.join(hubs.hint("merge"), "slot").where("id <> hub").select("hub", "id").distinct()
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -130,19 +132,25 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(hub, id)`` that are similar enough, as edges ``(a, b)``."""
+    """The pairs ``(hub, id)`` that are similar enough, as edges ``(a, b)``.
+
+    Pairs whose sizes alone rule that out are left out before any set is fetched. Sets are
+    joined by sorting, never broadcast, so that plans are alike at every size.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                fits = 100 * min(len(x), len(y)) >= percent * max(len(x), len(y))
-                both = len(np.intersect1d(x, y, assume_unique=True)) if fits else 0
+                both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = pairs.join(sets.toDF("id", "x"), "id").join(sets.toDF("hub", "y"), "hub")
+    size = sets.select("id", (F.octet_length("set") / 8).alias("n"))
+    sized = pairs.join(size, "id").join(size.toDF("hub", "m"), "hub")
+    fitting = sized.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("hub", "id")
+    joined = fitting.join(sets.toDF("id", "x").hint("merge"), "id").join(sets.toDF("hub", "y").hint("merge"), "hub")
     return joined.select(F.col("id").alias("a"), F.col("hub").alias("b"), "x", "y").mapInArrow(check, "a long, b long")
 
 
@@ -180,7 +188,7 @@ def _links_past_hubs(pairs: DataFrame, found: DataFrame, sets: DataFrame, percen
         _, at = np.unique(np.stack([a, own[right][b]]), axis=1, return_index=True)
         return pa.table({"a": ids[left][a[at]], "b": ids[right][b[at]]})
 
-    rows = strays.union(others).join(sets, "id")
+    rows = strays.union(others).join(sets.hint("merge"), "id")
     return rows.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
 
 

@@ -36,13 +36,13 @@ def _cheapest(item: int, smaller: list[int], lengths: Sequence[int], cost: Calla
     for length in lengths:
         if length < item:
             continue
-        room, end, steps = length - item, len(smaller), 0
-        while room and end and steps < 32:
-            end = bisect_right(smaller, room, 0, end)
-            if end:
-                end -= 1
-                room -= smaller[end]
-            steps += 1
+        room, end = length - item, len(smaller)
+        while end := bisect_right(smaller, room, 0, end):
+            # Pieces of equal length are taken together; those left over don't fit any more.
+            piece = smaller[end - 1]
+            start = bisect_left(smaller, piece, 0, end)
+            room -= piece * min(end - start, room // piece)
+            end = start
         rate = cost(length) / (length - room)
         if rate < best_rate:
             best, best_rate = length, rate

@@ -137,7 +137,8 @@ def _run_links(distinct: DataFrame, cosine: float) -> DataFrame:
         own, more = ids[linked], first != np.arange(len(linked))
         return pa.table({"a": own[more], "b": own[first[more]]})
 
-    pairs = _block_pairs(rows).select(*run, "low", "high", "id", "vector")
+    # Dealt by pair of blocks; Spark would be content with the join's partitions, which hold whole runs.
+    pairs = _block_pairs(rows).select(*run, "low", "high", "id", "vector").repartition(*run, "low", "high")
     return pairs.groupBy(*run, "low", "high").applyInArrow(links, "a long, b long")
 
 
@@ -166,7 +167,8 @@ def _link_counts(members: DataFrame, cosine: float) -> DataFrame:
             n[at] = near @ copies[at]
         return pa.table({"id": ids, "n": n})
 
-    counted = dealt.select("component", "low", "high", "block", "id", "copies", "vector").groupBy("component", "low", "high")
+    pair = ["component", "low", "high"]
+    counted = dealt.select(*pair, "block", "id", "copies", "vector").repartition(*pair).groupBy(*pair)
     return counted.applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
@@ -178,7 +180,8 @@ def near_duplicate_vectors(vectors: DataFrame, *, cosine: float = 0.9, id_column
     links, and ``kept`` marks the vector that has it. Vectors that are null, empty or zero or
     hold null or non-finite parts are linked with nothing, nor are rows with a null id, which
     are all kept. Only vectors of equal length are compared; equal ones are compared once.
-    Rows that share an id count as one vector. Other columns are not read.
+    Rows that share an id are vectors of their own, which can be linked with each other. Other
+    columns are not read.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     usable = stored(_usable(rows), "vectors")

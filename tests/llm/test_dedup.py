@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -150,3 +151,21 @@ def test_blocks_count_every_link_once(spark, monkeypatch):
 def test_line_keys_ignore_case_and_blanks_around():
     assert lines.line_key("\t Some LINE of text here ", 5) == hashlib.blake2b(b"some line of text here", digest_size=16).digest()
     assert lines.line_key("  short  ", 6) is None
+
+
+def test_large_groups_of_vectors_are_dealt_by_pairs_of_blocks(spark):
+    """With broadcasts off, the rows of a group still go to many tasks."""
+    members = spark.range(10).selectExpr("id div 100 component", "id", "1L copies", "cast('12345678' as binary) vector")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = vectors._link_counts(members, 0.9)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(component#\d+L?, low#\d+, high#\d+", plan)
+
+
+def test_rows_sharing_an_id_are_vectors_of_their_own(spark):
+    data = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0]), (2, [0.0, 1.0])]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [(0, 0, 0, True), (1, 1, 1, True), (1, 1, 1, True), (2, 0, 2, True)]

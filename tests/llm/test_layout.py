@@ -84,6 +84,22 @@ def test_shards_become_equal(spark, workdir):
     assert resharding.reshard(docs.limit(0), f"{workdir}/t", old_shard="old_shard", shards=4).collect() == []
 
 
+def test_short_pieces_open_the_cheapest_length():
+    """Many short pieces fill the longest sequences, which cost least for each position."""
+    number, offset, size = packing.best_fit([200] * 5000 + [3] * 40)
+    assert sum(n == 16384 for n in size) == 61 and len(size) <= 65
+    smaller = [3] * 5 + [7, 7, 20]
+    for item, lengths in [(4, (16, 64)), (20, (32, 64)), (1, (8, 16, 128))]:
+        rates = {}
+        for length in lengths:
+            room = length - item
+            for piece in reversed(smaller):
+                room -= piece if piece <= room else 0
+            if length >= item:
+                rates[length] = packing.sequence_cost(length) / (length - room)
+        assert packing._cheapest(item, smaller, lengths, packing.sequence_cost) == min(rates, key=rates.get)
+
+
 def test_best_fit_fills_and_shrinks_sequences():
     rnd = random.Random(8)
     for _ in range(50):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from corpus import SCHEMA, frame, rows, words
 from pyspark.sql import functions as F
 
@@ -151,3 +152,20 @@ def test_notices_that_differ_in_a_word_get_their_own_license(spark):
     docs = spark.createDataFrame([(i, f"Before it.\n{text}\nAfter it.") for i, (_, text) in enumerate(notices)], "doc_id long, text string")
     found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.find_licenses(docs).collect()}
     assert found == {i: [name] for i, (name, _) in enumerate(notices)}
+
+
+def test_references_do_not_depend_on_partitions(spark, monkeypatch):
+    """All words are summed before the common ones are chosen, also where tasks pass counts on early."""
+    rnd = random.Random(8)
+    data = [(i, " ".join(f"w{min(rnd.randrange(1, 400), rnd.randrange(1, 400))}" for _ in range(200)), "en" if i % 3 else "de", None, 0, "", "") for i in range(150)]
+    docs = frame(spark, data)
+    one = divergence.references(docs.coalesce(1))
+    monkeypatch.setattr(divergence, "HELD", 300)
+    many = divergence.references(docs.repartition(40))
+    assert one.languages == many.languages == ["de", "en"]
+    assert (one.vocabulary == many.vocabulary).all() and (one.classes == many.classes).all()
+    for (places, shares), (other_places, other_shares) in zip(one.words, many.words):
+        assert (places == other_places).all() and (shares == other_shares).all()
+    counted = Counter(w for _, text, lang, *_ in data if lang == "en" for w in text.split())
+    common = [n for _, n in counted.most_common(divergence.COMMON)]
+    assert sorted(one.words[1][1][:-1]) == pytest.approx(sorted(n / sum(counted.values()) for n in common))
