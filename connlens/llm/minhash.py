@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connlens.llm.components import components
+from connlens.operators.fences import settled
 from connlens.streaming.storage import stored
 from connlens.llm.words import mix, shingle_hashes, slices, text_bytes, word_hashes
 
@@ -230,7 +231,9 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in values], pa.binary())], ["id", "set"])
 
     wanted = pairs.select("id").union(pairs.select("hub")).distinct()
-    sets = stored(_probably_in(rows, wanted).join(wanted, "id", "left_semi").mapInArrow(to_sets, "id long, set binary"), "sets")
+    # Fenced, as Spark would move the exact join below the bitmap and shuffle all texts.
+    likely = settled(_probably_in(rows, wanted))
+    sets = stored(likely.join(wanted, "id", "left_semi").mapInArrow(to_sets, "id long, set binary"), "sets")
     links = stored(_verified(pairs, sets, percent), "links")
     more = _links_past_hubs(pairs, stored(components(links), "found"), sets, percent)
     found = components(links.union(more))
