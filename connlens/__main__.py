@@ -10,6 +10,8 @@
     python -m connlens correct-metrics   --servers B --topic T --metrics P --target P
     python -m connlens repair-archive    --archive P --target P
     python -m connlens removable-files   --tables P --output P [--keep N] [--age-hours N]
+    python -m connlens report-new        --archive P --state P --reports P
+    python -m connlens cluster-archive   --archive P --target P [--count N]
     python -m connlens compact-sweep     --copy-root P ROOT [ROOT ...]
     python -m connlens compact-json      --tables P --target P [--verbatim]
 
@@ -94,6 +96,14 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True, help="new folder for the list, as CSV")
     p.add_argument("--keep", type=int, default=3, help="complete snapshots and report runs to keep")
     p.add_argument("--age-hours", type=int, default=24, help="age from which on files may go")
+    p = sub.add_parser("report-new", help="batch reports over the whole archive that read only its new files")
+    p.add_argument("--archive", required=True)
+    p.add_argument("--state", required=True, help="folder for the counts so far and the files in them")
+    p.add_argument("--reports", required=True)
+    p = sub.add_parser("cluster-archive", help="rewrite the archive so that lookups by time or address open few files")
+    p.add_argument("--archive", required=True)
+    p.add_argument("--target", required=True, help="new folder for the clustered archive")
+    p.add_argument("--count", type=int, default=64, help="number of files")
     p = sub.add_parser("compact-sweep", help="compact or copy every table folder under the roots")
     p.add_argument("--copy-root", required=True)
     p.add_argument("--inventory", help="Parquet table (path, length, modification_time) to use instead of listing the roots")
@@ -151,6 +161,18 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job in ("backfill-archive", "correct-metrics", "repair-archive", "removable-files"):
         _upkeep(spark, args)
         return 0
+    elif args.job == "report-new":
+        from connlens.plans.growing import update_reports
+        from connlens.plans.maintenance import check_report_root
+
+        check_report_root(args.archive, args.reports)
+        update_reports(spark, args.archive, args.state, args.reports)
+        return 0
+    elif args.job == "cluster-archive":
+        from connlens.plans.growing import cluster
+
+        cluster(read_archive(spark, args.archive), args.target, args.count)
+        return 0
     elif args.job == "compact-json":
         from connlens.plans import storage_area
 

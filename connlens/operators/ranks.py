@@ -1,10 +1,12 @@
-"""Exact nearest-rank percentiles per group without sorting any group in one task."""
+"""Exact ranks and nearest-rank percentiles per group without sorting any group in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from connlens.streaming.storage import stored
+
 
 def exact_rank_values(values: DataFrame, group: list[str], value: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
     """Exact nearest-rank percentiles (the smallest v with at least p of the values
@@ -49,3 +51,21 @@ def exact_rank_values(values: DataFrame, group: list[str], value: str, probs: li
         .groupBy(*group, "_p")
         .agg(F.min("_v").alias("_v"))
     )
+
+
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``place``, gapless from 0 in each ``group``, and ``n``, the rows of the group.
+
+    Rows are range-partitioned, so a large group is sorted by many tasks; counts per range then
+    say where each range starts. The sorted rows are stored, which fixes the places. ``group``
+    must not be null.
+    """
+    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    ranged = stored(ranged.withColumn("_in_range", F.monotonically_increasing_id()), "ordered")
+    ranged = ranged.withColumn("_range", F.shiftright("_in_range", 33))
+    ranges = ranged.groupBy(group, "_range").agg(F.min("_in_range").alias("_first"), F.count(F.lit(1)).alias("_own"))
+    earlier, whole = Window.partitionBy(group).orderBy("_range"), Window.partitionBy(group)
+    shift = F.sum("_own").over(earlier) - F.col("_own") - F.col("_first")
+    ranges = ranges.select(group, "_range", shift.alias("_shift"), F.sum("_own").over(whole).alias("n"))
+    placed = ranged.join(ranges, [group, "_range"])
+    return placed.select(*rows.columns, (F.col("_in_range") + F.col("_shift")).alias("place"), "n")

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14  # 2^14 buckets: relative standard error about 0.8%
@@ -69,3 +69,56 @@ def count_quantiles(counts: DataFrame, group: str, value: str, accuracy: int = 1
         F.col("_q")[1].cast("double").alias("q90"),
         F.col("_q")[2].cast("double").alias("q99"),
     )
+
+
+#: Levels of summaries: the highest one spans 2^23 days, more than dates can lie apart.
+LEVELS = 24
+
+#: Days added to dates, so that the least one has a positive number.
+_FIRST_DAY = 1 << 22
+
+
+def _day(date: Column) -> Column:
+    return F.unix_date(date) + _FIRST_DAY
+
+
+def date_of_span(span: Column) -> Column:
+    """The date of a span of one day."""
+    return F.date_from_unix_date(span - _FIRST_DAY)
+
+
+def span_sketches(dated: DataFrame, col: str) -> DataFrame:
+    """``(level, span, sketch)``: a sketch of the distinct ``col`` values for each span of dates that has any.
+
+    Spans of level ``k`` are 2^k days long and lie end to end, so each holds two of the level below.
+    """
+    known = dated.filter(F.col("date").isNotNull() & F.col(col).isNotNull())
+    days = known.groupBy("date").agg(F.hll_sketch_agg(col, HLL_LG_K).alias("sketch"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
+    spans = days.select("date", "sketch", levels).select("level", F.call_function("shiftright", _day(F.col("date")), F.col("level")).alias("span"), "sketch")
+    return merged_spans(spans)
+
+
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """One sketch per span from several; merging a sketch twice changes nothing."""
+    return spans.groupBy("level", "span").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def range_estimates(ranges: DataFrame, spans: DataFrame) -> DataFrame:
+    """``(first_date, last_date, estimated_distinct)`` per row of ``(first_date, last_date)``.
+
+    A range is put together from the fewest stored spans, at most two of each level.
+    """
+    # [start, end) in spans of level k; an odd start or end is not covered by the level above.
+    shift = lambda day, k: F.call_function("shiftright", day, k)
+
+    def ends(k: Column) -> Column:
+        start, end = shift(_day(F.col("first_date")) + shift(F.lit(1 << LEVELS), F.lit(LEVELS) - k) - 1, k), shift(_day(F.col("last_date")) + 1, k)
+        left = F.when((start < end) & (start % 2 == 1), start)
+        right = F.when((start < end) & (end % 2 == 1), end - 1)
+        return F.array(F.struct(k.alias("level"), left.alias("span")), F.struct(k.alias("level"), right.alias("span")))
+
+    parts = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), ends))
+    wanted = ranges.select("first_date", "last_date", F.inline(parts)).filter(F.col("span").isNotNull())
+    found = wanted.join(spans, ["level", "span"]).groupBy("first_date", "last_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return found.select("first_date", "last_date", F.hll_sketch_estimate("sketch").cast("double").alias("estimated_distinct"))
