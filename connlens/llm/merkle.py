@@ -11,12 +11,13 @@ witnesses say holds for every leaf of the block.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from connlens.operators.ranks import numbered
 from connlens.streaming.storage import stored
 
 #: Levels of the tree that one task builds: it appends up to two to this power of nodes.
@@ -89,22 +90,6 @@ def fold(leaf: bytes, witness: bytes) -> bytes:
     return leaf
 
 
-def _numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` with ``place``, gapless from 0 in each ``tree``, and ``n``, the rows of the tree.
-
-    Rows are range-partitioned, so a large tree is sorted by many tasks; counts per range then
-    say where each range starts.
-    """
-    ranged = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    ranged = stored(ranged.withColumn("id_in_range", F.monotonically_increasing_id()), "ordered")
-    ranged = ranged.withColumn("range", F.shiftright("id_in_range", 33))
-    ranges = ranged.groupBy("tree", "range").agg(F.min("id_in_range").alias("first"), F.count("*").alias("own"))
-    earlier = Window.partitionBy("tree").orderBy("range")
-    ranges = ranges.select("tree", "range", (F.sum("own").over(earlier) - F.col("own") - F.col("first")).alias("shift"), F.sum("own").over(Window.partitionBy("tree")).alias("n"))
-    placed = ranged.join(ranges, ["tree", "range"])
-    return placed.select(*rows.columns, (F.col("id_in_range") + F.col("shift")).alias("place"), "n")
-
-
 def _witnessed(nodes: DataFrame, top: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``nodes`` with ``witness``, ``subroot`` and ``root``; ``top`` gives these for trees of one node.
 
@@ -155,7 +140,7 @@ def _one_tree(nodes: DataFrame) -> DataFrame:
     """Witnesses of the only nodes of all trees, which together are the leaves of the last one."""
     named = nodes.drop("place", "n").withColumnRenamed("tree", "name").withColumn("tree", F.lit(""))
     last = lambda node: node.select("*", F.lit(b"").alias("witness"), F.col("node").alias("subroot"), F.col("node").alias("root"))
-    found = _witnessed(_numbered(named, ["name"]), last)
+    found = _witnessed(numbered(named, "tree", ["name"]), last)
     kept = [c for c in nodes.columns if c not in ("tree", "place", "n")]
     return found.select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), *kept, "witness", F.col("node").alias("subroot"), "root")
 
@@ -178,7 +163,7 @@ def manifest(rows: DataFrame, leaf: Column, *, group_column: str, id_column: str
     group = F.coalesce(F.concat(F.lit("="), F.col(group_column).cast("string")), F.lit(""))
     named = [column.alias(f"kept_{i}") for i, column in enumerate(keep.values())]
     leaves = rows.select(group.alias("tree"), F.col(id_column).alias("id"), leaf.alias("node"), *named)
-    out = _witnessed(_numbered(leaves, ["id", "node"]), _one_tree)
+    out = _witnessed(numbered(leaves, "tree", ["id", "node"]), _one_tree)
     kept = [F.col(f"kept_{i}").alias(name) for i, name in enumerate(keep)]
     return out.select(F.col("id").alias(id_column), F.col("node").alias("leaf"), "witness", "subroot", "root", *kept)
 
