@@ -4,6 +4,7 @@
     python -m connlens running-metrics   --servers B --topic T --root P [--table-format parquet|delta]
     python -m connlens hourly-ip         --servers B --topic T --output P
     python -m connlens archive-events    --servers B --topic T --archive P
+    python -m connlens revised-counts    --servers B --topic T --output P
     python -m connlens quarantine        --servers B --topic T --events P --quarantine P --checkpoint P
     python -m connlens batch-report      --archive P --reports P
     python -m connlens backfill-archive  --servers B --topic T --archive P [P ...] --into P
@@ -72,6 +73,9 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("archive-events", help="append every decoded event to the raw archive")
     _stream_args(p, "csv")
     p.add_argument("--archive", required=True)
+    p = sub.add_parser("revised-counts", help="per-minute counts, published early and again when late events change them")
+    _stream_args(p, "csv")
+    p.add_argument("--output", required=True)
     p = sub.add_parser("quarantine", help="write passing events and failing messages to their own tables")
     _stream_args(p, "csv")
     p.add_argument("--events", required=True)
@@ -152,6 +156,10 @@ def main(argv: list[str] | None = None) -> int:
         group = jobs.hourly_ip(records, args.output, args.wire, trigger)
     elif args.job == "archive-events":
         group = jobs.archive_events(_records(spark, args, "earliest", True), args.archive, args.wire, trigger)
+    elif args.job == "revised-counts":
+        from connlens.streaming.revisions import revised_metrics
+
+        group = revised_metrics(_records(spark, args, "earliest", True), args.output, args.wire, trigger=trigger)
     elif args.job == "quarantine":
         from connlens.plans.decoding import quarantine_stream
 
