@@ -2,8 +2,8 @@
 
 Each batch of documents adds one run: its distinct line hashes, sorted, with the number of
 documents that hold them and the largest document id. When a level has ``FAN_OUT`` runs they
-are merged into one run of the next level, so few runs remain however many batches came. A
-batch is cleaned by a merge join of its lines with the runs.
+are merged into one run of the next level, so few runs remain however many batches came. Which
+lines go is known once all batches are in; a merge join of all lines with the runs then tells.
 """
 
 from __future__ import annotations
