@@ -1,9 +1,10 @@
 """Removal of lines that repeat across documents, with levelled sorted runs of line hashes.
 
-Each batch of documents adds one run: its distinct line hashes, sorted, with the number of
-documents that hold them and the largest document id. When a level has ``FAN_OUT`` runs they
-are merged into one run of the next level, so few runs remain however many batches came. Which
-lines go is known once all batches are in; a merge join of all lines with the runs then tells.
+A run holds distinct line hashes in order, with the number of documents that hold them and the
+largest document id. Each batch of documents is merge-joined with the runs so far: hashes that
+no run has become a run of their own, the others are noted as met again. When a level has
+``FAN_OUT`` runs they are merged into one of the next level, so few runs remain however many
+batches came. Only hashes that repeat are counted up at the end, to tell which lines go.
 """
 
 from __future__ import annotations
@@ -31,36 +32,44 @@ def line_key(line: str, least: int) -> bytes | None:
 
 
 class LineRuns:
-    """Line hashes of all batches so far: ``(key, n_docs, last_id)`` runs by level."""
+    """Line hashes of all batches so far: ``(key, n_docs, last_id)`` runs by level; each hash is in one run only."""
+
+    _SCHEMA = "key binary, n_docs long, last_id long"
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.levels: list[list[DataFrame]] = []
+        self.again: list[DataFrame] = []
 
-    @staticmethod
-    def _merged(runs: DataFrame) -> DataFrame:
-        return runs.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"))
+    def known(self) -> DataFrame:
+        """The rows of all runs."""
+        runs = [run for level in self.levels for run in level]
+        return reduce(DataFrame.union, runs) if runs else self.spark.createDataFrame([], self._SCHEMA)
 
     def add(self, lines: DataFrame) -> None:
-        """Add a batch's ``(id, key)`` rows, one per document and distinct line, as a run."""
-        run = lines.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("id").alias("last_id"))
-        level = 0
-        while True:
-            if level == len(self.levels):
-                self.levels.append([])
-            self.levels[level].append(stored(run.sortWithinPartitions("key"), f"run-{level}"))
-            if len(self.levels[level]) < FAN_OUT:
+        """Add a batch's ``(id, key)`` rows, one per document and distinct line."""
+        batch = lines.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("id").alias("last_id"))
+        before = self.known().select("key", F.col("n_docs").alias("docs_before"), F.col("last_id").alias("id_before"))
+        joined = stored(batch.join(before, "key", "left").sortWithinPartitions("key"), "batch")
+        self.again.append(joined.where("docs_before is not null"))
+        run = joined.where("docs_before is null").select("key", "n_docs", "last_id")
+        for level in self.levels:
+            level.append(run)
+            if len(level) < FAN_OUT:
                 return
-            run = self._merged(reduce(DataFrame.union, self.levels[level]))
-            self.levels[level] = []
-            level += 1
+            run = stored(reduce(DataFrame.union, level).repartition("key").sortWithinPartitions("key"), "run")
+            level.clear()
+        self.levels.append([run])
 
     def repeated(self, min_docs: int) -> DataFrame:
         """``(key, last_id)`` of the lines that at least ``min_docs`` documents hold."""
-        runs = [run for level in self.levels for run in level]
-        if not runs:
-            return self.spark.createDataFrame([], "key binary, last_id long")
-        return self._merged(reduce(DataFrame.union, runs)).where(F.col("n_docs") >= min_docs).select("key", "last_id")
+        # What a run says of a hash comes with every later meeting, so it counts once.
+        at_once = self.known().where(F.col("n_docs") >= min_docs)
+        at_once = at_once.select("key", F.lit(0).cast("long").alias("n_docs"), "last_id", F.col("n_docs").alias("docs_before"), F.col("last_id").alias("id_before"))
+        n_docs = F.sum("n_docs") + F.max("docs_before")
+        counted = reduce(DataFrame.union, self.again, at_once).groupBy("key")
+        counted = counted.agg(n_docs.alias("n_docs"), F.max(F.greatest("last_id", "id_before")).alias("last_id"))
+        return counted.where(F.col("n_docs") >= min_docs).select("key", "last_id")
 
     def dropped(self, lines: DataFrame, min_docs: int) -> DataFrame:
         """``(id, keys)``: the lines that each document of ``(id, key)`` loses to a later one."""
@@ -125,8 +134,7 @@ def drop_repeated_lines(
     ``min_chars`` characters that ``min_docs`` documents hold stays only in the document with
     the largest id, as often as it stands there. Other lines stay as they are, joined by line
     feeds. A null or empty text has one empty line and stays null or empty; rows with a null
-    id are neither counted nor changed; rows that share an id count as one document per
-    batch-wise distinct line. The documents are added to the runs in ``batches`` parts.
+    id are neither counted nor changed; rows that share an id count as one document. The documents are added to the runs in ``batches`` parts.
     """
     names = [id_column, text_column, *keep]
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(keep)])

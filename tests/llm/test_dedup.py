@@ -107,6 +107,21 @@ def test_runs_are_compacted_by_level(spark):
     assert [tuple(r) for r in runs.repeated(3).collect()] == [(b"same", 6)]
 
 
+def test_each_batch_adds_only_hashes_that_no_run_has(spark):
+    rnd = random.Random(8)
+    runs, held = lines.LineRuns(spark), defaultdict(set)
+    for batch in range(5):
+        # Ids fall from batch to batch, so the last document of a hash is often one of an earlier batch.
+        new = {(100 - 10 * batch + rnd.randrange(10), bytes([rnd.randrange(40)])) for _ in range(25)}
+        for i, key in new:
+            held[key].add(i)
+        runs.add(spark.createDataFrame(sorted(new), "id long, key binary"))
+        assert sorted(r.key for r in runs.known().collect()) == sorted(held)
+    for least in (1, 3, 4):
+        expected = {(key, max(ids)) for key, ids in held.items() if len(ids) >= least}
+        assert expected and {tuple(r) for r in runs.repeated(least).collect()} == expected
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((30, 16))
