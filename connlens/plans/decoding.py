@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connlens.operators import decode
+from connlens.operators.shapes import payload_shapes
 from connlens.sources import read_table
 
 CSV_TOPIC = "csv_messages"
@@ -89,6 +90,12 @@ def json_decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return decode.quarantined(decode.json_reason(json_messages(spark, root)))
 
 
+def malformed_payload_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Every quarantined message of both topics with the shape of its payload, to find the faulty producer."""
+    shapes = [payload_shapes(bad(spark, root)) for bad in (csv_decode_quarantine, json_decode_quarantine)]
+    return shapes[0].unionByName(shapes[1]).drop("value")
+
+
 def write_validated(with_reason: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Write passing events and quarantined messages to their own tables.
 
