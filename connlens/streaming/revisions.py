@@ -9,9 +9,10 @@ results do not depend on how the stream is cut into batches.
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,13 +38,19 @@ class WindowCounts:
         held = json.loads(text) if text else [[], []]
         #: Last revision and count per window and key.
         self.published: dict[tuple[int, str | None], tuple[int, int]] = {(w, k): (r, n) for w, k, r, n in held[0]}
-        self.waiting: dict[int, Counter] = {}
+        self.waiting: dict[int, Counter] = defaultdict(Counter)
         for at, window, key, n in held[1]:
-            self.waiting.setdefault(at, Counter())[window, key] = n
+            self.waiting[at][window, key] = n
+
+    def add(self, times: Iterable[int], windows: Iterable[int], keys: Iterable[str | None]) -> None:
+        """Count events, given by their times of publication, windows and keys."""
+        for at, window, key in zip(times, windows, keys):
+            self.waiting[at][window, key] += 1
 
     def text(self) -> str:
-        waiting = [(at, *x, n) for at, counts in self.waiting.items() for x, n in counts.items()]
-        return json.dumps([[(*x, r, n) for x, (r, n) in self.published.items()], waiting])
+        published = [(window, key, revision, n) for (window, key), (revision, n) in self.published.items()]
+        waiting = [(at, window, key, n) for at, counts in self.waiting.items() for (window, key), n in counts.items()]
+        return json.dumps([published, waiting])
 
     def publish(self, until: int) -> Iterator[tuple[int, str | None, int, int, int]]:
         """``(window, key, revision, time, count)`` of all that is due, in order of time."""
@@ -79,10 +86,10 @@ def revised_counts(events: DataFrame, accept: int, delay: str) -> DataFrame:
         metric, hour, _ = group
         counts = WindowCounts(state.get[0] if state.exists else None)
         for batch in batches:
-            for at, start, key in zip(batch["published"], batch["start"], batch["key_value"]):
-                counts.waiting.setdefault(int(at), Counter())[int(start), None if pd.isna(key) else key] += 1
+            keys = (key if isinstance(key, str) else None for key in batch["key_value"].tolist())
+            counts.add(batch["published"].tolist(), batch["start"].tolist(), keys)
         now = state.getCurrentWatermarkMs()
-        due = [(metric, *x) for x in counts.publish(now)]
+        due = list(counts.publish(now))
         counts.forget(now - (accept + 1) * _MINUTE)
         if counts.waiting or counts.published:
             state.update((counts.text(),))
@@ -91,7 +98,10 @@ def revised_counts(events: DataFrame, accept: int, delay: str) -> DataFrame:
         elif state.exists:
             state.remove()
         if due:
-            yield pd.DataFrame(due, columns=["metric", "start", "key_value", "revision", "published", "connection_count"]).astype({"revision": "int32"})
+            start, key, revision, published, count = zip(*due)
+            # Typed arrays spare pandas the search for each column's type.
+            numbers = {"start": start, "revision": revision, "published": published, "connection_count": count}
+            yield pd.DataFrame({"metric": metric, "key_value": key} | {name: np.array(values) for name, values in numbers.items()})
 
     found = rows.withWatermark("arrival", delay).groupBy("metric", "hour", "slice").applyInPandasWithState(
         revise, _OUT, "counts string", "append", GroupStateTimeout.EventTimeTimeout

@@ -68,3 +68,12 @@ def test_state_round_trip():
     assert list(counts.publish(9)) == [(1, "a", 1, 9, 5), (2, "a", 0, 9, 1)]
     counts.forget(2)
     assert set(counts.published) == {(2, "a")}
+
+
+def test_added_events_are_counted_by_time_window_and_key():
+    counts = WindowCounts(WindowCounts().text())
+    counts.add([5, 5, 9, 5], [1, 1, 1, 2], ["a", None, "a", "a"])
+    counts.add([5], [1], ["a"])
+    counts = WindowCounts(counts.text())
+    assert counts.waiting == {5: {(1, "a"): 2, (1, None): 1, (2, "a"): 1}, 9: {(1, "a"): 1}}
+    assert list(counts.publish(4)) == [] and len(list(counts.publish(9))) == 4
