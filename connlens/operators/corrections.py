repair_archive: find repeated stretches from the places of lines only

Symptom: repair_archive shuffled 182 MB for an archive of 8 MB.
Evidence: Whole lines were shuffled three times after the search for first lines: to mark them, to put each file in order, and to write them by date.
Fix: Repeated lines and their stretches are found from path and line number alone. Up to 100,000 places to drop are sent to every task; with more, lines are shuffled once to drop them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 544 s, shuffle 2.20 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2096 -> 1783 s, shuffle 13.89 -> 9.04 GB, spill 2.19 -> 2.19 GB, read 1.90 -> 1.92 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 542 -> 512 s, shuffle 2.15 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -11,6 +11,9 @@ from connlens.streaming.storage import stored
 _MINUTE = 60
 _DAY = 86_400
 
+#: So many places of lines, some 20 MB, are sent to every task instead of shuffling the lines.
+FEW = 100_000
+
 
 def agent_spelling(browser: Column) -> Column:
     """The agent in its one spelling: without the quotes of older decoders, null if nothing is left."""
@@ -90,19 +93,20 @@ def repaired_archive(lines: DataFrame, least: int = 2) -> DataFrame:
     may be connections of their own. Agents get one spelling, and times are read anew.
 
     The first line of each kind is found by an aggregate, so lines repeated very often are
-    reduced in every task; stretches are then found file by file.
+    reduced in every task; stretches are then found file by file. Both need only the places of
+    lines, so the lines themselves are shuffled just to drop more than ``FEW`` of them.
     """
     root = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("root")
-    row = ["timestamp", "ip", "browser", "event_time"]
-    firsts = lines.groupBy(root, *row).agg(F.min(F.struct("modification_time", "path", "line_no")).alias("first"))
-    firsts = firsts.select("first.path", "first.line_no", F.lit(True).alias("is_first"))
-    marked = lines.select("path", "line_no", *row).join(firsts, ["path", "line_no"], "left")
-    in_file = Window.partitionBy("path").orderBy("line_no")
-    # A first line ends a stretch, and so does a gap in the numbers.
-    repeated = F.col("is_first").isNull()
-    marked = marked.withColumn("run", F.col("line_no") - F.sum(F.when(repeated, 1).otherwise(0)).over(in_file))
-    length = F.sum(F.when(repeated, 1).otherwise(0)).over(Window.partitionBy("path", "run"))
-    kept = marked.withColumn("length", length).where(~repeated | (F.col("length") < least))
+    firsts = lines.groupBy(root, "timestamp", "ip", "browser", "event_time").agg(F.min(F.struct("modification_time", "path", "line_no")).alias("first"))
+    repeated = lines.select("path", "line_no").join(firsts.select("first.path", "first.line_no"), ["path", "line_no"], "left_anti")
+    # Repeated lines in a row are as far from their number among the file's repeated lines.
+    run = F.col("line_no") - F.count("*").over(Window.partitionBy("path").orderBy("line_no"))
+    length = F.count("*").over(Window.partitionBy("path", "run"))
+    again = repeated.withColumn("run", run).withColumn("length", length).where(F.col("length") >= least)
+    again = stored(again.select(F.col("path").alias("in_file"), F.col("line_no").alias("at")), "repeated")
+    again = again.hint("broadcast" if again.count() <= FEW else "merge")
+    same_place = F.col("path").eqNullSafe(F.col("in_file")) & F.col("line_no").eqNullSafe(F.col("at"))
+    kept = lines.join(again, same_place, "left_anti")
     parsed = parse_event_time(F.col("timestamp"))
     kept = kept.select("path", "line_no", "timestamp", "ip", agent_spelling(F.col("browser")).alias("browser"), parsed.alias("event_time"))
     return kept.withColumn("date", utc_date(F.col("event_time")))
