repair_archive: send repeated stretches instead of single lines to the tasks

Symptom: With more than 100,000 repeated lines repair_archive still shuffled every line once only to drop them: 283 of 1,196 MB on eight times the test archive.
Evidence: A restarted writer repeats long stretches, but each of their lines was listed on its own.
Fix: What goes is listed as one row for each stretch and block of 1,000 line numbers, and lines are compared with the stretches of their block. Above 100,000 rows lines are shuffled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 544 s, shuffle 2.20 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2096 -> 1783 s, shuffle 13.89 -> 9.04 GB, spill 2.19 -> 2.19 GB, read 1.90 -> 1.92 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 542 -> 512 s, shuffle 2.15 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.30 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -11,9 +11,12 @@ from connlens.streaming.storage import stored
 _MINUTE = 60
 _DAY = 86_400
 
-#: So many places of lines, some 20 MB, are sent to every task instead of shuffling the lines.
+#: So many stretches of lines, some 20 MB, are sent to every task instead of shuffling the lines.
 FEW = 100_000
 
+#: Lines of a file are compared with the stretches among as many line numbers.
+BLOCK = 1_000
+
 
 def agent_spelling(browser: Column) -> Column:
     """The agent in its one spelling: without the quotes of older decoders, null if nothing is left."""
@@ -94,7 +97,7 @@ def repaired_archive(lines: DataFrame, least: int = 2) -> DataFrame:
 
     The first line of each kind is found by an aggregate, so lines repeated very often are
     reduced in every task; stretches are then found file by file. Both need only the places of
-    lines, so the lines themselves are shuffled just to drop more than ``FEW`` of them.
+    lines, so the lines themselves are shuffled just to drop more than ``FEW`` stretches.
     """
     root = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("root")
     firsts = lines.groupBy(root, "timestamp", "ip", "browser", "event_time").agg(F.min(F.struct("modification_time", "path", "line_no")).alias("first"))
@@ -103,10 +106,17 @@ def repaired_archive(lines: DataFrame, least: int = 2) -> DataFrame:
     run = F.col("line_no") - F.count("*").over(Window.partitionBy("path").orderBy("line_no"))
     length = F.count("*").over(Window.partitionBy("path", "run"))
     again = repeated.withColumn("run", run).withColumn("length", length).where(F.col("length") >= least)
-    again = stored(again.select(F.col("path").alias("in_file"), F.col("line_no").alias("at")), "repeated")
+    # One row for all lines in a row of a block; copies of a line share its number.
+    block = F.floor(F.col("line_no") / BLOCK)
+    in_row = F.col("line_no") - F.dense_rank().over(Window.partitionBy("path").orderBy("line_no"))
+    again = again.select(F.col("path").alias("in_file"), block.alias("in_block"), in_row.alias("in_row"), "line_no")
+    again = again.groupBy("in_file", "in_block", "in_row").agg(F.min("line_no").alias("from"), F.max("line_no").alias("to"))
+    again = stored(again.drop("in_row"), "repeated")
     again = again.hint("broadcast" if again.count() <= FEW else "merge")
-    same_place = F.col("path").eqNullSafe(F.col("in_file")) & F.col("line_no").eqNullSafe(F.col("at"))
-    kept = lines.join(again, same_place, "left_anti")
+    same_block = F.col("path").eqNullSafe(F.col("in_file")) & block.eqNullSafe(F.col("in_block"))
+    # Lines without a number have a block of their own.
+    inside = F.coalesce(F.col("line_no").between(F.col("from"), F.col("to")), F.lit(True))
+    kept = lines.join(again, same_block & inside, "left_anti")
     parsed = parse_event_time(F.col("timestamp"))
     kept = kept.select("path", "line_no", "timestamp", "ip", agent_spelling(F.col("browser")).alias("browser"), parsed.alias("event_time"))
     return kept.withColumn("date", utc_date(F.col("event_time")))
